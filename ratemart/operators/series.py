@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from ratemart.functions import pct_change
 
 
-def series_window(keys: list[str], order_by: str):
+def series_window(keys: list[str], order_by: str, tiebreak: list[str] | None = None):
     """Window over one series in date order.
 
+    ``tiebreak`` orders rows that share a date, so a rerun of a lost task sees
+    the same order and produces the same values.
+
     Every series is bounded by the number of days it covers, so hashing on the
     series key spreads the work evenly even when one source dominates the table.
     """
-    return Window.partitionBy(*keys).orderBy(order_by)
+    return Window.partitionBy(*keys).orderBy(order_by, *(tiebreak or []))
 
 
 def with_change_metrics(
@@ -33,7 +36,7 @@ def with_change_metrics(
     old it is (no gap filling), null for the first one. The lag is computed once
     and reused, which keeps the plan to one exchange, one sort and one window.
     """
-    w = series_window(keys, order_by)
+    w = series_window(keys, order_by, [value])
     prev = F.lag(F.col(value)).over(w)
     out = df.withColumn("prev_rate", prev)
     delta = (F.col(value) - F.col("prev_rate")).cast("decimal(19,6)")
