@@ -5,8 +5,10 @@ from ratemart.functions.columns import (
     is_weekend,
     nullif_blank,
     pct_change,
+    round_ratio_half_up,
     trim_spaces,
     unicode_strip,
+    unscaled,
 )
 
 __all__ = [
@@ -14,6 +16,8 @@ __all__ = [
     "is_weekend",
     "nullif_blank",
     "pct_change",
+    "round_ratio_half_up",
     "trim_spaces",
     "unicode_strip",
+    "unscaled",
 ]

@@ -54,3 +54,49 @@ def pct_change(delta: ColumnOrName, previous: ColumnOrName) -> Column:
 def is_weekend(date_col: ColumnOrName) -> Column:
     """True on Saturday and Sunday; no holiday calendar."""
     return F.weekday(_col(date_col)) >= F.lit(5)
+
+
+def round_ratio_half_up(num: ColumnOrName, den: ColumnOrName, scale: int, precision: int = 38) -> Column:
+    """``num / den`` rounded to ``scale`` places, halves away from zero, exactly.
+
+    ``num`` and ``den`` hold whole numbers of at most 28 digits (see
+    ``unscaled``). Spark's decimal division rounds its quotient at a fixed scale
+    that depends on the operand types, and rounding that again to ``scale``
+    places could round twice. Instead the quotient is built from exact integer
+    steps: the whole part, then ``scale`` digits of the remainder by integral
+    division, then one comparison of the last remainder with half the divisor.
+    Null when ``den`` is zero or null.
+    """
+    n = F.abs(_col(num).cast("decimal(28,0)"))
+    d = F.abs(_col(den).cast("decimal(28,0)"))
+    approx = F.floor(F.try_divide(n, d)).cast("decimal(38,0)")
+    whole = F.when(approx * d > n, approx - 1).otherwise(approx)
+    rest = (n - whole * d).cast("decimal(38,0)")
+    shifted = (rest * F.lit(10**scale).cast(f"decimal({scale + 1},0)")).cast("decimal(38,0)")
+    frac_digits = F.floor(F.try_divide(shifted, d)).cast("decimal(38,0)")
+    frac_digits = F.when(frac_digits * d > shifted, frac_digits - 1).otherwise(frac_digits)
+    last = shifted - frac_digits * d
+    up = F.when(F.lit(2) * last >= d, F.lit(1)).otherwise(F.lit(0))
+    magnitude = whole.cast(f"decimal({precision - 1},{scale})") + (
+        (frac_digits + up).cast(f"decimal({scale + 1},0)") / F.lit(10**scale).cast(f"decimal({scale + 1},0)")
+    ).cast(f"decimal({scale + 1},{scale})")
+    negative = (_col(num) < 0) != (_col(den) < 0)
+    signed = F.when(negative, -magnitude).otherwise(magnitude)
+    return F.when(d == 0, F.lit(None)).otherwise(signed.cast(f"decimal({precision},{scale})"))
+
+
+def unscaled(c: ColumnOrName, scale: int = 6) -> Column:
+    """A decimal with ``scale`` places as the whole number of its smallest units."""
+    return (_col(c) * F.lit(10**scale)).cast("decimal(28,0)")
+
+
+def days_between_weekdays(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Number of Monday-to-Friday days strictly between two dates (0 when adjacent)."""
+
+    def weekdays_before(d: Column) -> Column:
+        # Weekdays in [1970-01-05 (a Monday), d): five per whole week plus the partial week.
+        n = F.datediff(d, F.lit("1970-01-05").cast("date"))
+        return F.floor(n / 7) * 5 + F.least(F.pmod(n, F.lit(7)), F.lit(5))
+
+    s, e = _col(start), _col(end)
+    return F.greatest(weekdays_before(e) - weekdays_before(F.date_add(s, 1)), F.lit(0)).cast("int")
