@@ -133,7 +133,8 @@ def monthly_rate_summary(staged: DataFrame) -> DataFrame:
             F.max_by("rate", _ORDER).alias("last_rate"),
             F.min("rate").alias("min_rate"),
             F.max("rate").alias("max_rate"),
-            F.avg("rate").cast("double").alias("mean_rate"),
+            # Exact decimal sum, divided once in double precision.
+            (F.sum("rate").cast("double") / F.count(F.lit(1))).alias("mean_rate"),
         )
     )
 
