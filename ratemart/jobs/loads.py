@@ -87,13 +87,22 @@ def _stage_classified(spark: SparkSession, docs: DataFrame, warehouse: str) -> D
 
 
 def load_documents(
-    spark: SparkSession, docs: DataFrame, raw_path: str, warehouse: str, loaded_at: Column
+    spark: SparkSession,
+    docs: DataFrame,
+    raw_path: str,
+    warehouse: str,
+    loaded_at: Column,
+    arrival: list[str] = loads.DOC_ARRIVAL,
 ) -> LoadResult:
-    """Validate every document, quarantine the rejects, then upsert the accepted entries."""
+    """Validate every document, quarantine the rejects, then upsert the accepted entries.
+
+    ``arrival`` orders the documents; for a key given by several of them the
+    latest wins.
+    """
     classified = _stage_classified(spark, docs, warehouse)
     rejected = sn.rejected_snapshots(classified)
     rejected.write.mode("append").parquet(os.path.join(warehouse, "quarantine", "documents"))
-    applied = upsert_into(spark, raw_path, loads.document_deliveries(classified), loads.DOC_ARRIVAL, loaded_at)
+    applied = upsert_into(spark, raw_path, loads.document_deliveries(classified, arrival), arrival, loaded_at)
     return LoadResult(applied, read_raw_table(spark, raw_path), rejected)
 
 

@@ -31,10 +31,11 @@ RECORD_ARRIVAL = ["received_at", "batch_id"]
 VALUE_LIMIT = 10**12
 
 
-def document_deliveries(classified: DataFrame) -> DataFrame:
-    """Rate rows of every accepted document, with its arrival columns."""
-    rows = entries(classified, ["doc_id", "source_id", "fetched_at"])
-    return rows.select(*RATE_KEY, *VALUE_COLUMNS, *DOC_ARRIVAL)
+def document_deliveries(classified: DataFrame, arrival: list[str] = DOC_ARRIVAL) -> DataFrame:
+    """Rate rows of every accepted document, with its ``arrival`` columns."""
+    carried = list(dict.fromkeys(["doc_id", "source_id", *arrival]))
+    rows = entries(classified, carried)
+    return rows.select(*RATE_KEY, *VALUE_COLUMNS, *arrival)
 
 
 def clean_record_lines(records: DataFrame) -> DataFrame:
