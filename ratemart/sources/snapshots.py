@@ -77,9 +77,14 @@ def _read_xml_udf(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_read_one(b) for b in bodies], columns=["kind", "date_text", "entries"])
 
 
+# Declared nondeterministic so the optimizer never copies the call into a
+# pushed-down filter: every body is parsed exactly once per plan.
+_read_xml_once = _read_xml_udf.asNondeterministic()
+
+
 def read_xml(body: Column | str) -> Column:
     """Raw texts of one XML snapshot body, as a struct (see ``RAW_XML_TYPE``)."""
-    return _read_xml_udf(F.col(body) if isinstance(body, str) else body)
+    return _read_xml_once(F.col(body) if isinstance(body, str) else body)
 
 
 DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
@@ -135,6 +140,13 @@ def classify(docs: DataFrame, body: str = "body") -> DataFrame:
     order) and ``offender`` (the entry behind an entry-level rejection). The
     body column itself is dropped.
     """
+    if not docs.isStreaming:
+        # A small landing table can sit in one row group, hence one task; spread
+        # it over the cores so documents parse in parallel. Large inputs already
+        # have more partitions than cores and are parsed where they are read.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        if docs.rdd.getNumPartitions() < cores:
+            docs = docs.repartition(cores)
     raw = docs.withColumn("_x", read_xml(body)).drop(body)
     date_text = F.col("_x.date_text")
     parsed_date = F.when(date_text.rlike(DATE_PATTERN), F.try_to_date(date_text, "d.M.yyyy"))
