@@ -5,10 +5,10 @@ from ratemart.functions.columns import (
     is_weekend,
     nullif_blank,
     pct_change,
-    round_ratio_half_up,
     trim_spaces,
     unicode_strip,
     unscaled,
+    with_ratio_half_up,
 )
 
 __all__ = [
@@ -16,8 +16,8 @@ __all__ = [
     "is_weekend",
     "nullif_blank",
     "pct_change",
-    "round_ratio_half_up",
     "trim_spaces",
     "unicode_strip",
     "unscaled",
+    "with_ratio_half_up",
 ]

@@ -5,7 +5,7 @@ These stay inside whole-stage codegen: no Python UDF is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -56,33 +56,40 @@ def is_weekend(date_col: ColumnOrName) -> Column:
     return F.weekday(_col(date_col)) >= F.lit(5)
 
 
-def round_ratio_half_up(num: ColumnOrName, den: ColumnOrName, scale: int, precision: int = 38) -> Column:
-    """``num / den`` rounded to ``scale`` places, halves away from zero, exactly.
+def with_ratio_half_up(
+    df: DataFrame, name: str, num: Column, den: Column, scale: int, precision: int = 38
+) -> DataFrame:
+    """Add column ``name`` = ``num / den`` rounded to ``scale`` places, halves away from zero, exactly.
 
     ``num`` and ``den`` hold whole numbers of at most 28 digits (see
-    ``unscaled``). Spark's decimal division rounds its quotient at a fixed scale
-    that depends on the operand types, and rounding that again to ``scale``
-    places could round twice. Instead the quotient is built from exact integer
-    steps: the whole part, then ``scale`` digits of the remainder by integral
-    division, then one comparison of the last remainder with half the divisor.
-    Null when ``den`` is zero or null.
+    ``unscaled``). Spark's decimal division rounds its quotient at a scale that
+    depends on the operand types, and rounding that again could round twice.
+    Instead the quotient is built from exact integer steps: the whole part,
+    then ``scale`` digits of the remainder by integral division, then one
+    comparison of the last remainder with half the divisor. Each step is its
+    own column, so every intermediate value is computed once per row. Null
+    when ``den`` is zero or null.
     """
-    n = F.abs(_col(num).cast("decimal(28,0)"))
-    d = F.abs(_col(den).cast("decimal(28,0)"))
-    approx = F.floor(F.try_divide(n, d)).cast("decimal(38,0)")
-    whole = F.when(approx * d > n, approx - 1).otherwise(approx)
-    rest = (n - whole * d).cast("decimal(38,0)")
-    shifted = (rest * F.lit(10**scale).cast(f"decimal({scale + 1},0)")).cast("decimal(38,0)")
-    frac_digits = F.floor(F.try_divide(shifted, d)).cast("decimal(38,0)")
-    frac_digits = F.when(frac_digits * d > shifted, frac_digits - 1).otherwise(frac_digits)
-    last = shifted - frac_digits * d
-    up = F.when(F.lit(2) * last >= d, F.lit(1)).otherwise(F.lit(0))
-    magnitude = whole.cast(f"decimal({precision - 1},{scale})") + (
-        (frac_digits + up).cast(f"decimal({scale + 1},0)") / F.lit(10**scale).cast(f"decimal({scale + 1},0)")
+    ten = F.lit(10**scale).cast(f"decimal({scale + 1},0)")
+    tmp = [f"_{name}_{k}" for k in ("n", "d", "w0", "w", "s", "f0", "f", "up")]
+    n, d, w0, w, sh, f0, f, up = (F.col(c) for c in tmp)
+    out = (
+        df.withColumn(tmp[0], F.abs(num.cast("decimal(28,0)")))
+        .withColumn(tmp[1], F.abs(den.cast("decimal(28,0)")))
+        .withColumn(tmp[2], F.floor(F.try_divide(n, d)).cast("decimal(38,0)"))
+        .withColumn(tmp[3], F.when(w0 * d > n, w0 - 1).otherwise(w0).cast("decimal(38,0)"))
+        .withColumn(tmp[4], ((n - w * d).cast("decimal(38,0)") * ten).cast("decimal(38,0)"))
+        .withColumn(tmp[5], F.floor(F.try_divide(sh, d)).cast("decimal(38,0)"))
+        .withColumn(tmp[6], F.when(f0 * d > sh, f0 - 1).otherwise(f0).cast("decimal(38,0)"))
+        .withColumn(tmp[7], F.when(F.lit(2) * (sh - f * d) >= d, F.lit(1)).otherwise(F.lit(0)))
+    )
+    magnitude = w.cast(f"decimal({precision - 1},{scale})") + (
+        (f + up).cast(f"decimal({scale + 1},0)") / ten
     ).cast(f"decimal({scale + 1},{scale})")
-    negative = (_col(num) < 0) != (_col(den) < 0)
+    negative = (num < 0) != (den < 0)
     signed = F.when(negative, -magnitude).otherwise(magnitude)
-    return F.when(d == 0, F.lit(None)).otherwise(signed.cast(f"decimal({precision},{scale})"))
+    value = F.when(d == 0, F.lit(None)).otherwise(signed.cast(f"decimal({precision},{scale})"))
+    return out.withColumn(name, value).drop(*tmp)
 
 
 def unscaled(c: ColumnOrName, scale: int = 6) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemart.functions import round_ratio_half_up, unscaled
+from ratemart.functions import unscaled, with_ratio_half_up
 from ratemart.functions.columns import days_between_weekdays
 from ratemart.plans.models import SERIES_KEY
 
@@ -157,8 +157,9 @@ def largest_daily_moves(fact: DataFrame, top: int = 10) -> DataFrame:
 
 def unit_rates(staged: DataFrame) -> DataFrame:
     """Every staged rate per single unit: ``rate / nominal`` to 10 places; null when nominal is 0."""
-    per_unit = round_ratio_half_up(unscaled("rate"), F.col("nominal").cast("decimal(28,0)") * F.lit(10**6), 10, 28)
-    return staged.select("source_id", _ORDER, "char_code", "nominal", "rate", per_unit.alias("unit_rate"))
+    rows = staged.select("source_id", _ORDER, "char_code", "nominal", "rate")
+    units = F.col("nominal").cast("decimal(28,0)") * F.lit(10**6)
+    return with_ratio_half_up(rows, "unit_rate", unscaled("rate"), units, 10, 28)
 
 
 def cross_rates(staged: DataFrame, quote_code: str) -> DataFrame:
@@ -180,11 +181,15 @@ def cross_rates(staged: DataFrame, quote_code: str) -> DataFrame:
     )
     num = unscaled("rate") * F.col("_q_nominal").cast("decimal(10,0)")
     den = unscaled("_q_rate") * F.col("nominal").cast("decimal(10,0)")
-    value = F.when(
-        (F.col("_q_rate") == 0) | (F.col("nominal") == 0) | (F.col("_q_nominal") == 0), F.lit(None)
-    ).otherwise(round_ratio_half_up(num, den, 8))
-    return others.join(quotes, ["source_id", _ORDER]).select(
-        "source_id", _ORDER, "char_code", F.lit(quote_code).alias("quote_code"), value.alias("cross_rate")
+    zero = (F.col("_q_rate") == 0) | (F.col("nominal") == 0) | (F.col("_q_nominal") == 0)
+    pairs = others.join(quotes, ["source_id", _ORDER])
+    priced = with_ratio_half_up(pairs, "_ratio", num, den, 8)
+    return priced.select(
+        "source_id",
+        _ORDER,
+        "char_code",
+        F.lit(quote_code).alias("quote_code"),
+        F.when(zero, F.lit(None)).otherwise(F.col("_ratio")).cast("decimal(38,8)").alias("cross_rate"),
     )
 
 
