@@ -101,7 +101,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
 
         for part in slices(batches, "text", 1 << 20):
             full = []
-            for doc_id, data in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist()), strict=True):
+            for doc_id, data in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text")), strict=True):
                 data += end
                 n = len(data) // 4
                 for start in range(0, n, size):

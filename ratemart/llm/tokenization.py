@@ -11,77 +11,146 @@ that is run again replaces its own file only.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemart.llm.common import slices
 
-#: A run of Latin letters with one mark behind it at most: both are tokens' borders.
-PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ʯ]+)([.,;:!?])?")
-#: A space before white space or at the end, where splitting could change the tokens.
-WIDE_SPACE = re.compile(r" (?=\s|$)")
-SAFE_SPLIT = re.compile(r"(?= \S)")
-
 SHARD_SCHEMA = (
     "shard int, chunk int, ids_before bigint, n_docs int, n_ids bigint, id_width int, doc_ids binary, "
     "ids binary, low_width int, low binary, high binary, select_samples binary"
 )
 
 
+#: Bytes that may start or end white space, and bytes that never do.
+SPACE = np.zeros(256, bool)
+SPACE[[*range(9, 14), *range(28, 33)]] = True
+SOLID = ~SPACE
+SOLID[[*range(0x80, 0xC3), *range(0xE0, 0x100)]] = False
+LETTER = np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+MARK = np.zeros(256, bool)
+MARK[list(b".,;:!?")] = True
+#: Multiplier of the rolling hash and its inverse modulo 2^64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
 class TextEncoder:
-    """Encodes texts word by word, keeping the ids of words seen before.
+    """Encodes texts piece by piece, keeping the ids of pieces seen before.
 
-    Both kinds of tokenizer split a text before a space that precedes a
-    non-space character, so the ids of a text are those of its pieces in order.
+    A text is cut only where both kinds of tokenizer always end a token: before a
+    space that precedes a solid character, around a line break, and between a
+    letter and a mark. So the ids of a text are those of its pieces in order. Pieces
+    are known by a 64-bit hash; a table of fixed size, with two places for each hash,
+    holds where their ids lie. A piece that lost its place is encoded again.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, slot_bits: int = 22, most_ids: int = 24_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        self.most_words = most_words
-
-    def _learn(self, texts: list[str], into: dict[str, bytes]) -> None:
-        for text, e in zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            into[text] = np.array(e.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            text = text or ""
-            if WIDE_SPACE.search(text):
-                split.append(SAFE_SPLIT.split(text))
-            else:
-                first, *rest = text.split(" ")
-                split.append([first, *[" " + x for x in rest]])
-        if len(self.pieces) > self.most_words // 2:
-            self.pieces.clear()
-        if len(self.words) > self.most_words:
-            self.words.clear()
-        new = set().union(*split).difference(self.pieces)
-        plain, whole = {}, []
-        for piece in new:
-            m = PLAIN_WORD.fullmatch(piece)
-            if m:
-                plain[piece] = m[1], m[2] or ""
+        self.shift = np.uint64(64 - slot_bits)
+        self.slots = np.zeros(1 << slot_bits, np.uint64)
+        self.first = np.zeros(1 << slot_bits, np.uint32)
+        self.count = np.zeros(1 << slot_bits, np.uint32)
+        self.pool, self.used, self.most_ids = np.zeros(1 << 20, np.uint32), 0, most_ids
+        self.up, self.down = _powers(BASE, 1), _powers(INVERSE, 1)
+        # How an English word looks to the model: lower-cased or not, the space before it kept as a sign or dropped.
+        lowers = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.cased = str.lower if lowers else str
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
+
+    @staticmethod
+    def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where pieces start in the joined bytes of the texts that start at ``starts``."""
+        cut = np.zeros(len(data), bool)
+        solid, letter = SOLID[data], LETTER[data]
+        cut[:-1] |= (data[:-1] == 32) & solid[1:]
+        breaks = data == 10
+        cut[1:] |= breaks[1:] & solid[:-1]
+        cut[2:] |= breaks[1:-1] & letter[2:] & solid[:-2]
+        word_end = letter[:-1].copy()
+        word_end[1:] |= (data[:-2] == 0xC3) & (data[1:-1] != 0x97) & (data[1:-1] != 0xB7)
+        cut[1:] |= MARK[data[1:]] & word_end
+        cut[starts[starts < len(data)]] = True
+        return np.flatnonzero(cut)
+
+    def _learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """First place and number of the ids of new pieces."""
+        found, rest, tokenize = [], [], self.tokenizer.model.tokenize
+        for i, piece in enumerate(pieces):
+            word = piece.removeprefix(" ")
+            if word.isascii() and word.isalpha():  # one token's worth of letters: no need to look for borders
+                found.append([t.id for t in tokenize((self.space if word is not piece else "") + self.cased(word))])
             else:
-                whole.append(piece)
-        self._learn(whole, self.pieces)
-        self._learn([*{w for pair in plain.values() for w in pair}.difference(self.words)], self.words)
-        for piece, (word, mark) in plain.items():
-            self.pieces[piece] = self.words[word] + self.words[mark]
-        return [b"".join(map(self.pieces.__getitem__, x)) for x in split]
+                found.append(None)
+                rest.append(i)
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False), strict=True):
+            found[i] = e.ids
+        count = np.fromiter(map(len, found), np.int64, len(found))
+        total = int(count.sum())
+        while self.used + total > len(self.pool):
+            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
+        self.pool[self.used : self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
+        first = self.used + np.cumsum(count) - count
+        self.used += total
+        return first, count
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; none for null."""
+        texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+        sizes = np.asarray(pc.binary_length(texts)).astype(np.int64)
+        data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+        if not len(data):
+            return [b""] * len(texts)
+        starts = np.cumsum(sizes) - sizes
+        begin = self._cuts(data, starts) if len(data) > 2 else np.unique(starts[starts < len(data)])
+        end = np.append(begin[1:], len(data))
+        if len(self.up) <= len(data):
+            self.up, self.down = _powers(BASE, len(data) + 1), _powers(INVERSE, len(data) + 1)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * self.up[: len(data)], out=sums[1:])
+        key = (sums[end] - sums[begin]) * self.down[begin]
+        key ^= key >> np.uint64(32)
+        key *= np.uint64(BASE)
+
+        if self.used > self.most_ids:
+            self.slots[:], self.used = 0, 0
+        slot = key >> self.shift
+        other = np.flatnonzero(self.slots[slot] != key)
+        slot[other] = key[other] * np.uint64(INVERSE) >> self.shift
+        first, count = self.first[slot].astype(np.int64), self.count[slot].astype(np.int64)
+        missing = np.flatnonzero(self.slots[slot] != key)
+        if len(missing):
+            new, at, of = np.unique(key[missing], return_index=True, return_inverse=True)
+            at = missing[at]
+            raw = data.tobytes()
+            places = self._learn([raw[a:b].decode() for a, b in zip(begin[at].tolist(), end[at].tolist(), strict=True)])
+            first[missing], count[missing] = places[0][of], places[1][of]
+            # A free first place is taken before the second. Where two new pieces want one, the last gets all three fields.
+            slot = np.where(self.slots[new >> self.shift] == 0, new >> self.shift, slot[at])
+            self.slots[slot], self.first[slot], self.count[slot] = new, *places
+
+        ends = np.cumsum(count)
+        ids = self.pool[np.repeat(first - ends + count, count) + np.arange(ends[-1])]
+        bounds = np.append(0, ends)[np.searchsorted(begin, np.append(starts, len(data)))].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
 @lru_cache(maxsize=2)
@@ -163,7 +232,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int, path: str, c
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, SHARD_TYPES, strict=True)], SHARD_NAMES)
 
         for part in slices(batches, "text", 1 << 20):
-            for doc_id, data in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist()), strict=True):
+            for doc_id, data in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text")), strict=True):
                 ids.append(data + end)
                 doc_ids.append(doc_id)
                 count += len(data) // 4 + 1
