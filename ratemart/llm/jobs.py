@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemart.llm import decontamination, packing, tokenization
+from ratemart.llm import decontamination, packing, quality, tokenization, toxicity
 from ratemart.sources.tables import new_run_folder, read_table
 
 
@@ -32,3 +32,17 @@ def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in the training documents, one row per document."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return decontamination.leak_report(decontamination.find_passages(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"])))
+
+
+def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    model = quality.train_quality(docs, read_table(spark, data_dir, "labels", ["doc_id", "quality"]))
+    return quality.scored(docs, model.score, quality.HELD_OUT_FOLDS, quality.HELD_OUT_FOLD)
+
+
+def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels", ["doc_id", "toxic"]))
+    return quality.scored(docs, model.score, toxicity.HELD_OUT_FOLDS, toxicity.HELD_OUT_FOLD)
