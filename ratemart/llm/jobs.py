@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemart.llm import decontamination, packing, quality, tokenization, toxicity
+from ratemart.llm import decontamination, near_duplicates, packing, quality, tokenization, toxicity
 from ratemart.sources.tables import new_run_folder, read_table
 
 
@@ -46,3 +46,8 @@ def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels", ["doc_id", "toxic"]))
     return quality.scored(docs, model.score, toxicity.HELD_OUT_FOLDS, toxicity.HELD_OUT_FOLD)
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of nearly equal documents that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents", ["doc_id", "text"])).select("doc_id", "class_id")
