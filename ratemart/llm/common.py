@@ -77,3 +77,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{new_run_folder(df.sparkSession, label)}/{label}.parquet"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(rows: DataFrame, most: int = 500_000) -> DataFrame:
+    """``rows`` marked for broadcast if they are at most ``most``; Spark shuffles both sides otherwise.
+
+    ``rows`` should be stored and narrow, as they are counted first.
+    """
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows

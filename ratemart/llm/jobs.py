@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemart.llm import decontamination, near_duplicates, packing, quality, tokenization, toxicity
+from ratemart.llm import decontamination, line_duplicates, near_duplicates, packing, quality, tokenization, toxicity
 from ratemart.sources.tables import new_run_folder, read_table
 
 
@@ -51,3 +51,8 @@ def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of nearly equal documents that each document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents", ["doc_id", "text"])).select("doc_id", "class_id")
+
+
+def distinct_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier one."""
+    return line_duplicates.drop_repeated_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemart.llm.common import mixed, shingle_codes, slices, stored, words_of
+from ratemart.llm.common import mixed, shingle_codes, slices, small_side, stored, words_of
 from ratemart.llm.components import connected_groups
 
 WORDS = 5
@@ -108,6 +108,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int =
     pairs = stored(pairs, "pairs")
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct().join(signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")), "text_key")
+    needed = small_side(stored(needed, "compared"))
     same = (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))
     found = stored(docs.alias("d").join(needed.alias("n"), same, "left_semi").dropDuplicates(["text_key", "doc_id"]).select("text_key", "text"), "texts")
 
