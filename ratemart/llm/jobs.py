@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemart.llm import decontamination, line_duplicates, near_duplicates, packing, quality, tokenization, toxicity
+from ratemart.llm import decontamination, fingerprints, line_duplicates, near_duplicates, packing, quality, tokenization, toxicity
 from ratemart.sources.tables import new_run_folder, read_table
 
 
@@ -56,3 +56,8 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that repeat an earlier one."""
     return line_duplicates.drop_repeated_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-sensitive fingerprints of all documents and of an edited copy of each."""
+    return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
