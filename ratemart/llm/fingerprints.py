@@ -1,8 +1,8 @@
 """Order MinHash fingerprints: likeness by edit distance, in built-in functions only.
 
-A text's runs of three words, numbered by occurrence, are hashed and fall into bins
-by their hash. Each bin keeps its two runs with the smallest hashes, puts them back
-into text order and hashes the pair. Two texts agree in a bin only if they hold the
+A text's runs of three words are hashed and fall into bins by their hash; equal runs
+are told apart by occurrence, the first counting as the smallest. Each bin keeps its
+two smallest runs, puts them back into text order and hashes the pair. Two texts agree in a bin only if they hold the
 same runs in the same order, so moved passages count as changes, which a plain
 MinHash would miss.
 """
@@ -14,12 +14,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemart.llm.common import small_side, stored
+
 BINS = 64
 RUN = 3
 KEPT = 2
 #: Low bits that hold a place in the text; the rest of a long is hash.
 PLACE_BITS = 28
 PLACE = (1 << PLACE_BITS) - 1
+#: The bits above this one are the number of the bin, with its sign.
+BIN_SHIFT = 65 - BINS.bit_length()
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,46 +31,34 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def group_starts(sorted_longs: Column, shift: int) -> Column:
-    """Places in a sorted array where the bits above ``shift`` change, and the array's size."""
-    own = F.transform(sorted_longs, lambda x, i: F.when((i > 0) & (F.shiftright(x, shift) == F.shiftright(F.get(sorted_longs, i - 1), shift)), F.lit(-1)).otherwise(i))
-    return F.concat(F.filter(own, lambda i: i >= 0), F.array(F.size(sorted_longs)))
+def hashed(code: Column, place: Column) -> Column:
+    """A long of a hash with a place in its low bits."""
+    return code.bitwiseAND(F.lit(~PLACE)).bitwiseOR(place.cast("bigint"))
 
 
 def fingerprint(text: Column) -> Column:
     """One hash per bin as an array, null for an empty bin. A null text is empty."""
 
-    def hashed(code: Column, place: Column) -> Column:
-        return code.bitwiseAND(F.lit(~PLACE)).bitwiseOR(place.cast("bigint"))
-
     def runs(words: Column) -> Column:
-        every = F.transform(words, lambda w, i: hashed(F.xxhash64(w, *[F.get(words, i + k) for k in range(1, RUN)]), i))
-        return F.sort_array(every)
-
-    def numbered(runs: Column) -> Column:
-        def spread(starts: Column) -> Column:
-            def group(first: Column, g: Column) -> Column:
-                size = F.get(starts, g + 1) - first
-                return F.transform(F.slice(runs, first + 1, size), lambda x, k: hashed(F.xxhash64(F.shiftright(x, PLACE_BITS), k), x.bitwiseAND(F.lit(PLACE))))
-
-            return F.flatten(F.transform(F.slice(starts, 1, F.size(starts) - 1), group))
-
-        return F.sort_array(let(group_starts(runs, PLACE_BITS), spread))
+        # The place in the low bits puts occurrences of one run in order.
+        return F.sort_array(F.transform(words, lambda w, i: hashed(F.xxhash64(w, *[F.get(words, i + k) for k in range(1, RUN)]), i)))
 
     def binned(codes: Column) -> Column:
-        def pairs(starts: Column) -> Column:
-            def one(first: Column, g: Column) -> Column:
-                least = F.slice(codes, first + 1, F.least(F.get(starts, g + 1) - first, F.lit(KEPT)))
-                ordered = F.sort_array(F.transform(least, lambda x: F.struct(x.bitwiseAND(F.lit(PLACE)).alias("place"), F.shiftright(x, PLACE_BITS).alias("code"))))
-                return F.struct(F.shiftright(F.get(codes, first), 58).alias("bin"), F.xxhash64(F.transform(ordered, lambda x: x["code"])).alias("hash"))
+        # They are in order, so the smallest of a bin are those without KEPT others of it before them.
+        least = F.filter(codes, lambda x, i: (i < KEPT) | (F.shiftright(F.get(codes, i - KEPT), BIN_SHIFT) != F.shiftright(x, BIN_SHIFT)))
+
+        def bins(least: Column) -> Column:
+            def one(b: Column) -> Column:
+                own = F.filter(least, lambda x: F.shiftright(x, BIN_SHIFT) == b)
+                ordered = F.sort_array(F.transform(own, lambda x: F.struct(x.bitwiseAND(F.lit(PLACE)).alias("place"), F.shiftright(x, PLACE_BITS).alias("code"))))
+                return let(ordered, lambda o: F.when(F.size(o) > 0, F.xxhash64(o["code"])))
 
-            return F.map_from_entries(F.transform(F.slice(starts, 1, F.size(starts) - 1), one))
+            return F.transform(F.sequence(F.lit(-BINS // 2), F.lit(BINS // 2 - 1)), one)
 
-        return let(group_starts(codes, 58), pairs)
+        return let(least, bins)
 
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
-    bins = let(let(let(words, runs), numbered), binned)
-    return let(bins, lambda m: F.transform(F.sequence(F.lit(-BINS // 2), F.lit(BINS // 2 - 1)), lambda b: F.try_element_at(m, b.cast("bigint"))))
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
+    return let(let(words, runs), binned)
 
 
 def fingerprint_text(bins: Column) -> Column:
@@ -97,25 +89,20 @@ def id_ranges(docs: DataFrame, rows: int) -> Column:
     return F.when(F.col("doc_id").isNull(), F.lit(-1)).otherwise(place.cast("bigint") * steps + step)
 
 
-def with_next(docs: DataFrame, columns: list[str], rows: int = 4000) -> DataFrame:
-    """Add ``next``: the given columns of the row after this one by ``doc_id``; after the last comes the first.
+def with_range_ends(docs: DataFrame, rows: int = 4000) -> DataFrame:
+    """Add ``range`` and ``end`` to rows ``(doc_id, text)``, and to each range a copy of the row that follows it.
 
-    Equal ids follow each other by text. Ranges of ids are ordered each by itself,
-    with a copy of the first row of the next range at the end.
+    Ranges can then be ordered each by itself. The copy has ``end`` true. After the
+    last range comes the first one.
     """
-    own = F.struct(*columns)
-    order = F.struct("doc_id", F.xxhash64("text"))
-    ranged = docs.withColumn("range", id_ranges(docs, rows))
-    first = ranged.groupBy("range").agg(F.min_by(own, F.struct(F.col("doc_id").isNotNull(), order)).alias("own"))
-    # One row per range, without texts.
-    numbers = ranged.select("range").distinct()
-    after = Window.orderBy("range")
-    least = F.min("range").over(Window.partitionBy())
-    follows = numbers.select(F.col("range").alias("before"), F.coalesce(F.lead("range").over(after), least).alias("range"))
-    ends = first.join(F.broadcast(follows), "range").select(F.col("before").alias("range"), F.lit(True).alias("end"), *[F.col("own")[c].alias(c) for c in columns])
-    both = ranged.withColumn("end", F.lit(False)).unionByName(ends, allowMissingColumns=True)
-    window = Window.partitionBy("range").orderBy("end", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
-    return both.withColumn("next", F.lead(own).over(window)).where("not end").drop("range", "end")
+    ranged = docs.withColumn("range", id_ranges(docs, rows)).withColumn("end", F.lit(False))
+    order = F.struct(F.col("doc_id").isNotNull().alias("known"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    first = ranged.groupBy("range").agg(F.min(order).alias("first"))
+    # One narrow row per range, however long the texts are.
+    follows = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.max("range").over(Window.partitionBy()))
+    ends = small_side(stored(first.select("range", "first", follows.alias("before")), "ranges"))
+    copies = ranged.join(ends, "range").where(order == F.col("first")).select("doc_id", "text", F.col("before").alias("range"), F.lit(True).alias("end"))
+    return ranged.unionByName(copies)
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -127,7 +114,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     other columns are ignored.
     """
     own = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    near = with_next(own.withColumn("bins", fingerprint(F.col("text"))), ["text", "bins"])
+    rows = with_range_ends(own).withColumn("bins", fingerprint(F.col("text")))
+    order = Window.partitionBy("range").orderBy("end", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
+    near = rows.withColumn("next", F.lead(F.struct("text", "bins")).over(order)).where("not end")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
     near = near.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), "bins", F.col("next.bins").alias("next_bins"), edited.alias("edited"))
