@@ -165,11 +165,13 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Data
     """
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
     found = find_passages(own, benchmark, width)
-    text = F.when(F.size("hits") > 0, F.udf(_cut, "string")("text", "hits")).otherwise(F.col("text"))
+    text = F.udf(_cut, "string")("text", "hits")
     return found.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
-def _cut(text: str, hits: list) -> str:
+def _cut(text: str | None, hits: list) -> str | None:
+    if not hits:
+        return text
     places = [m.span() for m in WORD.finditer(text)]
     out, at = [], 0
     for h in hits:

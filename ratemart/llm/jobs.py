@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemart.llm import decontamination, fingerprints, line_duplicates, near_duplicates, packing, quality, tokenization, toxicity
+from ratemart.llm import decontamination, fingerprints, line_duplicates, near_duplicates, packing, page_text, quality, tokenization, toxicity
 from ratemart.sources.tables import new_run_folder, read_table
 
 
@@ -61,3 +61,8 @@ def distinct_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-sensitive fingerprints of all documents and of an edited copy of each."""
     return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def page_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_main_text(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]), page_text.train_page_model())
