@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemart.llm.common import stored
@@ -12,19 +12,19 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of the links ``(a, b)``; the root is the smallest node it reaches.
 
     Each pass hangs the larger neighbours of a node, then the node itself, on the
-    smallest node around it, until nothing moves. Every step is an aggregate and a
-    join over links, so a node with very many neighbours is no problem.
+    smallest node around it, until nothing moves. A step sorts the links by node and
+    streams through them, so a node may have any number of neighbours.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links")
-    before = None
+    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v"), "links")
+    before, neighbours = None, Window.partitionBy("u").orderBy("v")
     while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(30,0)"))).first()
+        now = edges.distinct().agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(30,0)"))).first()
         if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
+            return edges.unionByName(edges.select(F.col("v").alias("u"), "v")).distinct().toDF("node", "root")
         before = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v")))
-        edges = stored(small.where("u != v").distinct(), "links")
+        large = both.select("u", "v", F.least("u", F.min("v").over(neighbours)).alias("m"), F.lag("v").over(neighbours).eqNullSafe(F.col("v")).alias("again"))
+        large = large.where("v > u and not again").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = large.select("u", "v", F.min("v").over(neighbours).alias("m"), F.lag("v").over(neighbours).eqNullSafe(F.col("v")).alias("again"))
+        # The link to the smallest neighbour stays; each other neighbour moves there.
+        edges = stored(small.where("not again").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")), "links")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratemart.llm import decontamination, fingerprints, line_duplicates, near_duplicates, packing, page_text, quality, tokenization, toxicity
+from ratemart.llm import decontamination, fingerprints, line_duplicates, near_duplicates, packing, page_text, quality, repeated_passages, tokenization, toxicity
 from ratemart.sources.tables import new_run_folder, read_table
 
 
@@ -66,3 +66,8 @@ def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_main_text(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]), page_text.train_page_model())
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents without passages of 50 bytes that an earlier one holds."""
+    return repeated_passages.cut_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -39,17 +39,12 @@ def line_key(words: list[bytes]) -> int:
 
 
 def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """A 64-bit SimHash of the words and word pairs of each line; no line is empty."""
+    """A 64-bit SimHash of the words of each line; no line is empty."""
     sizes = np.array([len(x) for x in lines])
-    first = np.cumsum(sizes) - sizes
     code = mixed(word_codes([w for x in lines for w in x]) + np.uint64(1))
-    pair = mixed(code + np.roll(code, 1) * np.uint64(3))
-    pair[first] = code[first]
-    votes = np.zeros((len(lines), 64), np.int64)
-    for hashes in (code, pair):
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-        votes += np.add.reduceat(bits, first, axis=0, dtype=np.int64)
-    return np.packbits(votes > sizes[:, None], axis=1).view(np.uint64).ravel()
+    bits = np.ascontiguousarray(np.unpackbits(code.view(np.uint8).reshape(-1, 8), axis=1).T)
+    votes = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=1, dtype=np.int32)
+    return np.packbits(np.ascontiguousarray((2 * votes > sizes).T), axis=1).view(np.uint64).ravel()
 
 
 def close_pairs(hashes: np.ndarray, block: int = 0) -> Iterator[tuple[int, int]]:
@@ -150,7 +145,10 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     words = stored(words, "line_words")
     both = pairs.join(words.selectExpr("line as a", "words as x"), "a").join(words.selectExpr("line as b", "words as y"), "b")
     allowed = f"cast(greatest(length(x), length(y)) * {1 - similarity} as int)"
-    links = both.where(F.expr(f"abs(length(x) - length(y)) <= {allowed} and levenshtein(x, y, {allowed}) >= 0")).select("a", "b")
+    # Most candidates differ little, which a narrow band of the edit matrix already shows.
+    narrow = "cast(least(length(x), length(y)) / 50 as int)"
+    alike = f"abs(length(x) - length(y)) <= {allowed} and (levenshtein(x, y, {narrow}) >= 0 or levenshtein(x, y, {allowed}) >= 0)"
+    links = both.where(F.expr(alike)).select("a", "b")
 
     groups = connected_groups(links).select(F.col("node").alias("line"), "root")
     repeated = distinct.join(groups, "line", "left").where("n > 1 or root is not null").select("line", "first", F.coalesce("root", "line").alias("root"))
