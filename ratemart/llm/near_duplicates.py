@@ -69,10 +69,10 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key`` (MD5 of the text) and ``class_id``.
+    """One row per document: ``doc_id``, ``text_key`` (MD5 of the text), ``root`` and ``class_id``.
 
     Documents belong together if a chain of pairs, each at least ``similarity``
-    alike, links them; ``class_id`` is the smallest id among them. Equal texts
+    alike, links them; ``root`` is the smallest text key and ``class_id`` the smallest id among them. Equal texts
     always belong together, null and empty ones too, and only one of each enters the
     comparison. In every band, each text is compared with the two whose random
     order is first and last there, so work grows with the texts and not with their
@@ -122,8 +122,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int =
     links = both.select("a", "b", "x", "y").mapInArrow(verify, "a binary, b binary")
     groups = connected_groups(links).select(F.col("node").alias("text_key"), "root")
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("least")).join(groups, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
-    classes = texts.join(texts.groupBy("root").agg(F.min("least").alias("class_id")), "root").select("text_key", "class_id")
-    return signed.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "text_key", "class_id")
+    classes = texts.join(texts.groupBy("root").agg(F.min("least").alias("class_id")), "root").select("text_key", "root", "class_id")
+    return signed.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "text_key", "root", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -132,8 +132,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Rows that repeat both id and text count as one. All columns are kept.
     """
     groups = near_duplicate_groups(docs, similarity)
-    # A class is known by its least id; texts that only have null ids each stand for themselves.
-    keep = groups.groupBy(F.coalesce(F.col("class_id").cast("string"), F.hex("text_key"))).agg(F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_key"))).alias("k"))
+    keep = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_key"))).alias("k"))
     keep = keep.select(F.col("k.doc_id").alias("doc_id"), F.col("k.text_key").alias("text_key"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"), row)
