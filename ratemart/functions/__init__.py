@@ -4,7 +4,6 @@ from ratemart.functions.columns import (
     clean_code,
     is_weekend,
     nullif_blank,
-    pct_change,
     trim_spaces,
     unicode_strip,
     unscaled,
@@ -15,7 +14,6 @@ __all__ = [
     "clean_code",
     "is_weekend",
     "nullif_blank",
-    "pct_change",
     "trim_spaces",
     "unicode_strip",
     "unscaled",

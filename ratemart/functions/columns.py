@@ -40,17 +40,6 @@ def unicode_strip(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
-def pct_change(delta: ColumnOrName, previous: ColumnOrName) -> Column:
-    """Percentage change ``delta / previous * 100`` to 4 places, halves away from zero.
-
-    Null when ``previous`` is null or zero. The quotient is rounded to 6 places
-    before scaling by 100, so the result is rounded once: scaling a quotient
-    that Spark already cut to a fixed scale and rounding again would round twice.
-    """
-    q = F.try_divide(_col(delta), _col(previous))
-    return (F.round(q, 6) * F.lit(100)).cast("decimal(28,4)")
-
-
 def is_weekend(date_col: ColumnOrName) -> Column:
     """True on Saturday and Sunday; no holiday calendar."""
     return F.weekday(_col(date_col)) >= F.lit(5)

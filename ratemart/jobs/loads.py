@@ -210,6 +210,8 @@ def backfill_range_job(
             F.min("logical_date"), F.max("logical_date")
         ).first()
         start, end = start or span[0], end or span[1]
+    if start and end and start > end:
+        raise ValueError(f"start {start} is later than end {end}")
     warehouse, raw_path = warehouse_with_raw(spark, data_dir, "backfill")
     return run_range(spark, data_dir, start, end, warehouse, raw_path, as_of(spark, data_dir, at)).fact
 

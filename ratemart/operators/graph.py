@@ -8,11 +8,13 @@ many rounds the search takes and lets a lost executor recompute one round only.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def shortest_hops(edges: DataFrame, start: str, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(edges: DataFrame, start: str, src: str = "src", dst: str = "dst") -> DataFrame:
     """Fewest edges from ``start`` to every reachable node, as ``(node, hops)``.
 
     ``edges`` is directed; pass both directions for an undirected graph. The
@@ -21,10 +23,10 @@ def shortest_hops(edges: DataFrame, start: str, src: str = "src", dst: str = "ds
     spark = edges.sparkSession
     links = edges.select(F.col(src).alias("_from"), F.col(dst).alias("node")).where(
         F.col("_from").isNotNull() & F.col("node").isNotNull()
-    ).distinct()
+    ).distinct().checkpoint()
     reached = spark.createDataFrame([(start, 0)], "node string, hops int")
     frontier = reached
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         step = (
             frontier.select(F.col("node").alias("_from"))
             .join(links, "_from")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemart.functions import pct_change
+from ratemart.functions.columns import unscaled, with_ratio_half_up
 
 
 def series_window(keys: list[str], order_by: str, tiebreak: list[str] | None = None):
@@ -40,8 +40,8 @@ def with_change_metrics(
     prev = F.lag(F.col(value)).over(w)
     out = df.withColumn("prev_rate", prev)
     delta = (F.col(value) - F.col("prev_rate")).cast("decimal(19,6)")
-    return out.withColumn("daily_delta", delta).withColumn(
-        "pct_change", pct_change("daily_delta", "prev_rate")
+    return with_ratio_half_up(
+        out.withColumn("daily_delta", delta), "pct_change", unscaled("daily_delta") * 100, unscaled("prev_rate"), 4, 28
     )
 
 

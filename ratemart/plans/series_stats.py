@@ -269,7 +269,7 @@ def approx_change_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def approx_distinct_series(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_series(staged: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Per date, an estimate of the number of distinct series (HyperLogLog++, relative error ``rsd``)."""
     return staged.groupBy(_ORDER).agg(
         F.approx_count_distinct(F.struct(*SERIES_KEY), rsd).cast("bigint").alias("n_series")

@@ -105,7 +105,7 @@ def fetch_snapshots(
                             break
                 out.append(
                     (row.request_id, row.source_id, row.request_date, row.url,
-                     dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, error, body)
+                     dt.datetime.now(dt.timezone.utc), status, error, body)
                 )
             yield pd.DataFrame(out, columns=[f.split()[0] for f in FETCHED_SCHEMA.split(", ")])
 

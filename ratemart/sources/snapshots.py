@@ -140,13 +140,6 @@ def classify(docs: DataFrame, body: str = "body") -> DataFrame:
     order) and ``offender`` (the entry behind an entry-level rejection). The
     body column itself is dropped.
     """
-    if not docs.isStreaming:
-        # A small landing table can sit in one row group, hence one task; spread
-        # it over the cores so documents parse in parallel. Large inputs already
-        # have more partitions than cores and are parsed where they are read.
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        if docs.rdd.getNumPartitions() < cores:
-            docs = docs.repartition(cores)
     raw = docs.withColumn("_x", read_xml(body)).drop(body)
     date_text = F.col("_x.date_text")
     parsed_date = F.when(date_text.rlike(DATE_PATTERN), F.try_to_date(date_text, "d.M.yyyy"))
@@ -177,7 +170,7 @@ def classify(docs: DataFrame, body: str = "body") -> DataFrame:
         .when(F.col("status") == "repeated_code", first("repeated"))
         .when(F.col("status") == "out_of_range", first("out_of_range"))
     )
-    return (
+    out = (
         staged.withColumn("status", status)
         .withColumn("n_entries", F.size(F.col("_x.entries")).cast("bigint"))
         .withColumn("offender", offender)
@@ -189,6 +182,8 @@ def classify(docs: DataFrame, body: str = "body") -> DataFrame:
         )
         .drop("_x", "_kept_raw")
     )
+    # A filter on the result stays above this step, so the rules run once per document.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def entries(classified: DataFrame, doc_columns: list[str]) -> DataFrame:

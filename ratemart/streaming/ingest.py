@@ -41,6 +41,8 @@ RECORD_SCHEMA = (
     "nominal int, name string, value decimal(24,6), received_at timestamp"
 )
 FILE_ARRIVAL = ["file_modified_at", "file_path"]
+#: A file counts however much older than the newest one it is: backfills land years late.
+ANY_AGE = "36500d"
 
 
 def _rebuild(spark: SparkSession, raw_path: str, warehouse: str) -> None:
@@ -48,7 +50,7 @@ def _rebuild(spark: SparkSession, raw_path: str, warehouse: str) -> None:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def ingest_snapshot_stream(
@@ -71,7 +73,7 @@ def ingest_snapshot_stream(
         load_documents(spark, batch, raw_path, warehouse, load_time(_now()), FILE_ARRIVAL)
         _rebuild(spark, raw_path, warehouse)
 
-    stream = spark.readStream.schema(DOC_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    stream = spark.readStream.schema(DOC_SCHEMA).option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -107,7 +109,7 @@ def ingest_record_stream(
         accepted.withColumn("micro_batch", F.lit(batch_id)).write.mode("append").parquet(applied_path)
         _rebuild(spark, raw_path, warehouse)
 
-    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    stream = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -122,7 +124,7 @@ def stream_load_status(
     the file sink, whose commit log makes a restart skip finished batches
     without repeating rows.
     """
-    docs = spark.readStream.schema(DOC_SCHEMA).parquet(landing_dir)
+    docs = spark.readStream.schema(DOC_SCHEMA).option("maxFileAge", ANY_AGE).parquet(landing_dir)
     status = file_status(classify(docs))
     writer = status.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", status_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import plain_parser
+import pytest
 from pyspark.sql import functions as F
 
 from ratemart.jobs import loads as load_jobs
+from ratemart.operators.series import with_change_metrics
 from ratemart.plans import loads
+from ratemart.sources import raw_table
 from ratemart.sources.raw_table import ensure_raw_table, load_time, read_raw_table, upsert_into
 from ratemart.sources.tables import new_run_folder
+from ratemart.streaming.ingest import DOC_SCHEMA, stream_load_status
 
 AT = dt.datetime(2030, 1, 1, 12, 0, 0)
 
@@ -81,3 +86,58 @@ def test_refused_batch_is_withheld_whole(spark):
     assert violations == {(2, "repeated_key"): 2, (3, "null_value"): 1}
     winners = {r.char_code: (r.value, r.batch_id, r.n_deliveries) for r in loads.latest_record_per_key(records).collect()}
     assert {k: (float(v[0]), v[1], v[2]) for k, v in winners.items()} == {"USD": (91.0, 5, 2)}
+
+
+RATE_SCHEMA = (
+    "source_id bigint, rate_date date, char_code string, num_code string, nominal int, "
+    "name string, value decimal(18,6), loaded_at timestamp"
+)
+
+
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_stopped_load_is_finished_by_the_next(spark, monkeypatch, grain):
+    # Made-up rates of two days; the load of the second is stopped after its old partition is gone.
+    days = [dt.date(2024, 1, 5), dt.date(2024, 2, 6)]
+    rows = [(1, d, c, None, 1, None, 10, AT) for d in days for c in ("USD", "EUR")]
+    path = os.path.join(new_run_folder(spark, "stopped"), "raw")
+    seed = spark.createDataFrame([(*r[:6], None, r[7]) for r in rows], RATE_SCHEMA).withColumn("value", F.lit(10).cast("decimal(18,6)"))
+    ensure_raw_table(spark, path, seed, grain)
+    new = seed.where("rate_date = '2024-02-06' and char_code = 'USD'").drop("loaded_at").withColumns({"value": F.lit(11).cast("decimal(18,6)"), "received_at": F.lit(AT), "batch_id": F.lit(1).cast("bigint")})
+    write = raw_table._write_partitions
+
+    def stop(df, target, mode, *rest):
+        if mode == "overwrite":
+            gone = next(d for d in os.listdir(path) if "=2024-02" in d)
+            shutil.rmtree(os.path.join(path, gone))
+            raise InterruptedError
+        write(df, target, mode, *rest)
+
+    monkeypatch.setattr(raw_table, "_write_partitions", stop)
+    with pytest.raises(InterruptedError):
+        upsert_into(spark, path, new, loads.RECORD_ARRIVAL, load_time(AT), grain)
+    monkeypatch.undo()
+    table = {(r.rate_date, r.char_code): int(r.value) for r in ensure_raw_table(spark, path, grain=grain).collect()}
+    assert table == {(days[0], "USD"): 10, (days[0], "EUR"): 10, (days[1], "USD"): 11, (days[1], "EUR"): 10}
+
+
+def test_stream_takes_files_of_any_age(spark, tmp_path):
+    # Made-up documents without a body; the second file lands later but was written a month before the first.
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "status")
+    for i in range(2):
+        part = str(tmp_path / f"part{i}")
+        spark.createDataFrame([], DOC_SCHEMA).unionByName(spark.range(i, i + 1).selectExpr("id as doc_id"), allowMissingColumns=True).coalesce(1).write.parquet(part)
+        os.makedirs(landing, exist_ok=True)
+        name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(part, name), os.path.join(landing, f"{i}.parquet"))
+        if i:
+            os.utime(os.path.join(landing, f"{i}.parquet"), (1_600_000_000, 1_600_000_000))
+        stream_load_status(spark, landing, out, str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark.read.parquet(out).count() == 2
+
+
+def test_change_is_rounded_once_for_large_rates(spark):
+    # 100000000000 to 100050050000.000000 is 0.05005 %, a tie at four places.
+    rows = [("a", dt.date(2024, 1, 1), "100000000000.000000"), ("a", dt.date(2024, 1, 2), "100050049999.999999"), ("b", dt.date(2024, 1, 1), "100000000000"), ("b", dt.date(2024, 1, 2), "100050050000")]
+    rates = spark.createDataFrame(rows, "k string, rate_date date, text string").select("k", "rate_date", F.col("text").cast("decimal(18,6)").alias("rate"))
+    got = {r.k: str(r.pct_change) for r in with_change_metrics(rates, ["k"]).collect() if r.pct_change is not None}
+    assert got == {"a": "0.0500", "b": "0.0501"}
