@@ -2,7 +2,7 @@
 
 A full suffix array would move every text fifty times over. Here suffixes are
 compared only where texts can match: in every window of ``width`` bytes, the run of
-16 bytes with the smallest hash is its anchor, so equal windows have equal anchors.
+24 bytes with the smallest hash is its anchor, so equal windows have equal anchors.
 Neighbouring windows with one anchor form a stretch. Stretches that occur whole in an
 earlier document need no further look. Of the others, those that share an anchor
 give their suffixes, which sampled splitters deal into ranges by their leading bytes;
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from ratemart.llm.common import mixed, slices, small_side, stored, utf8
 
-ANCHOR = 16
+#: Bytes of an anchor, a multiple of 8. Longer ones are shared by chance less often, shorter ones are fewer.
+ANCHOR = 24
 #: Size of the filter of shared anchors. A fuller filter lets more stretches through and changes no result.
 FILTER_BITS = 26
 
@@ -33,7 +34,8 @@ def stretches(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     padded = np.concatenate([data, np.zeros(7, np.uint8)])
     eight = np.ndarray(len(data), "<u8", padded.tobytes(), strides=(1,))
-    code = mixed(eight[: 1 - ANCHOR or None] * np.uint64(0x9E3779B97F4A7C15) + eight[8 : len(data) - 7])
+    runs = len(data) - ANCHOR + 1
+    code = mixed(sum(eight[k : k + runs] * np.uint64(0x9E3779B97F4A7C15 + 2 * k) for k in range(0, ANCHOR, 8)))
     least = (code & ~np.uint64(0xFFFFFFFF)) | np.arange(len(code), dtype=np.uint64)
     reach, need = 1, width - ANCHOR + 1
     while reach < need:
