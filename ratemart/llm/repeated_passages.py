@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemart.llm.common import mixed, slices, small_side, stored, utf8
+from ratemart.llm.decontamination import merged
 
 #: Bytes of an anchor, a multiple of 8. Longer ones are shared by chance less often, shorter ones are fewer.
 ANCHOR = 24
@@ -83,9 +84,6 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     parts = stored(docs.mapInArrow(cut, "doc_id bigint, row_key bigint, first bigint, n bigint, anchor bigint, stretch bigint"), "stretches")
     distinct = parts.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "row_key", "first", "n")).alias("own"))
     distinct = stored(distinct, "distinct_stretches")
-    earlier = distinct.select("stretch", F.col("own.doc_id").alias("earliest"))
-    whole = parts.join(earlier, "stretch").where("doc_id > earliest").select("row_key", "first", "n")
-
     # Only anchors with several different stretches can hold matches that are shorter than a stretch.
     several = distinct.groupBy("anchor").agg(F.count("*").alias("k")).where("k > 1").select("anchor")
     wanted = distinct.join(several, "anchor").select("stretch", "own.*")
@@ -112,8 +110,13 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
 
     found = docs.join(wanted, "row_key").select("doc_id", "text", "wanted").mapInArrow(suffixes, "suffix binary, doc_id bigint, stretch bigint, k bigint")
     found = stored(found, "suffixes").repartitionByRange("suffix").sortWithinPartitions("suffix", "doc_id").mapInArrow(equal, "stretch bigint, k bigint")
-    some = parts.join(earlier, "stretch").where("doc_id = earliest").join(found, "stretch").select("row_key", (F.col("first") + F.col("k")).alias("first"), F.lit(1).cast("bigint").alias("n"))
-    return whole.unionByName(some)
+    inner = found.groupBy("stretch").agg(F.collect_list("k").alias("inner"))
+    known = distinct.select("stretch", F.col("own.doc_id").alias("earliest")).join(inner, "stretch", "left")
+    # A later copy of a stretch goes whole; in the earliest one, only the windows found above do.
+    runs = F.when(F.col("doc_id") > F.col("earliest"), F.array(F.struct("first", "n"))).otherwise(
+        F.transform("inner", lambda k: F.struct((F.col("first") + k).alias("first"), F.lit(1).cast("bigint").alias("n")))
+    )
+    return parts.select("stretch", "doc_id", "row_key", "first", "n").join(known, "stretch").select("row_key", F.inline(runs))
 
 
 def cut_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -127,24 +130,19 @@ def cut_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     least = -(1 << 63)
     own = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(least)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     own = own.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    # Touching and overlapping runs of windows become one span of bytes before they are gathered by document.
-    order = Window.partitionBy("row_key").orderBy("first", "n")
-    reach = F.max(F.col("first") + F.col("n") + width - 1).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = repeated_windows(own, width).select("row_key", "first", "n", F.coalesce(reach < F.col("first"), F.lit(True)).cast("int").alias("new"))
-    runs = runs.withColumn("span", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = runs.groupBy("row_key", "span").agg(F.min("first").alias("first"), F.max(F.col("first") + F.col("n") + width - 1).alias("end"))
-    spans = spans.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
+    spans = repeated_windows(own, width).groupBy("row_key").agg(F.collect_list(F.struct("first", (F.col("first") + F.col("n") + width - 1).alias("end"))).alias("spans"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text, cuts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans")), strict=True):
-                raw, cuts, left, at = utf8(text), cuts or [], hashlib.sha256(), 0
-                for c in cuts:
-                    left.update(raw[at : c["first"]])
-                    at = c["end"]
+                raw, left, at = utf8(text), hashlib.sha256(), 0
+                cuts = merged([(c["first"], c["end"]) for c in cuts or []])
+                for first, end in cuts:
+                    left.update(raw[at:first])
+                    at = end
                 left.update(raw[at:])
-                rows.append((None if doc_id == least else doc_id, len(raw), sum(c["end"] - c["first"] for c in cuts), len(cuts), left.hexdigest(), cuts))
+                rows.append((None if doc_id == least else doc_id, len(raw), sum(b - a for a, b in cuts), len(cuts), left.hexdigest(), [{"first": a, "end": b} for a, b in cuts]))
             columns = zip(*rows, strict=True) if rows else ()
             types = [pa.int64()] * 4 + [pa.string(), batch.schema.field("spans").type]
             if rows:
