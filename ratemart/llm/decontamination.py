@@ -23,7 +23,7 @@ from ratemart.llm.fm_index import FmIndex
 
 FOUND_SCHEMA = "n_words bigint, hits array<struct<first:bigint,end:bigint>>, items array<string>"
 #: Words of a text with their places; the same words as ``words_of`` gives.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 @dataclass

@@ -138,6 +138,12 @@ def test_benchmark_passages_are_found_and_cut(spark, docs, empty):
     assert decontamination.cut_passages(empty, benchmark).count() == 0
 
 
+def test_places_of_words_are_those_of_the_search():
+    text = "Été, The QUICK-brown\tfox_9 日本 x"
+    assert [m[0].encode().lower() for m in decontamination.WORD.finditer(text)] == decontamination.words_of(text)
+    assert decontamination._cut(text, [{"first": 1, "end": 3}]) == "Été, \n-brown\tfox_9 日本 x"
+
+
 def test_near_duplicates_share_a_class(docs, empty):
     classes = {(r.doc_id, r.class_id) for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert classes == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (7, 7), (8, 8), (9, 9), (None, None), (10, 10)}
