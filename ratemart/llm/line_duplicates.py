@@ -38,6 +38,10 @@ def line_key(words: list[bytes]) -> int:
     return int.from_bytes(blake2b(b" ".join(words), digest_size=8).digest(), "little", signed=True)
 
 
+def line_text(words: list[bytes]) -> str:
+    return b" ".join(words).decode("utf-8", "replace")
+
+
 def simhashes(lines: list[list[bytes]]) -> np.ndarray:
     """A 64-bit SimHash of the words of each line; no line is empty."""
     sizes = np.array([len(x) for x in lines])
@@ -65,13 +69,17 @@ def close_pairs(hashes: np.ndarray, block: int = 0) -> Iterator[tuple[int, int]]
         yield from ((int(j), i) for j in near)
 
 
-def spanning_links(keys: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect all lines of a block that are within reach of each other, one less than lines at most."""
-    order = np.argsort(hashes, kind="stable")
-    keys, hashes = keys[order], hashes[order]
-    new = np.append(True, hashes[1:] != hashes[:-1])
+def spanning_links(keys: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that connect all lines of a block that are within reach of each other, one less than lines at most.
+
+    Lines whose lengths alone rule out the similarity are never linked, so they do not
+    stand in for a link that holds.
+    """
+    order = np.lexsort((lengths, hashes))
+    keys, hashes, lengths = keys[order], hashes[order], lengths[order]
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (lengths[:-1] < similarity * lengths[1:]))
     links = [(int(keys[i - 1]), int(keys[i])) for i in np.flatnonzero(~new)]
-    keys, hashes = keys[new], hashes[new]
+    keys, hashes, lengths = keys[new], hashes[new], lengths[new].tolist()
     up = list(range(len(keys)))
 
     def root(i: int) -> int:
@@ -80,6 +88,8 @@ def spanning_links(keys: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int]
         return i
 
     for i, j in close_pairs(hashes):
+        if min(lengths[i], lengths[j]) < similarity * max(lengths[i], lengths[j]):
+            continue
         a, b = root(i), root(j)
         if a != b:
             up[a] = b
@@ -87,23 +97,28 @@ def spanning_links(keys: np.ndarray, hashes: np.ndarray) -> list[tuple[int, int]
     return links
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Candidate links ``(a, b)`` among different lines ``(line, simhash)``."""
+def edits_allowed(similarity: float) -> str:
+    """SQL for the largest edit distance at which the texts ``x`` and ``y`` are still similar."""
+    return f"cast(greatest(length(x), length(y)) * {round(1 - similarity, 9)} as int)"
+
+
+def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """Candidate links ``(a, b)`` among different lines ``(line, simhash, length)``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((0, 3), np.int64)
+        rest = np.zeros((0, 4), np.int64)
         for batch in (*batches, None):
             if batch is not None:
-                rest = np.concatenate([rest, np.column_stack([batch.column(c).to_numpy() for c in ("block", "line", "simhash")])])
+                rest = np.concatenate([rest, np.column_stack([batch.column(c).to_numpy() for c in ("block", "line", "simhash", "length")])])
             cuts = np.flatnonzero(np.diff(rest[:, 0])) + 1
             whole = np.split(rest, cuts)
             rest = whole.pop() if batch is not None else rest[:0]
-            links = [x for g in whole if len(g) > 1 for x in spanning_links(g[:, 1], g[:, 2].view(np.uint64))]
+            links = [x for g in whole if len(g) > 1 for x in spanning_links(g[:, 1], g[:, 2].view(np.uint64), g[:, 3], similarity)]
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
 
     blocks = F.array(*[F.shiftrightunsigned("simhash", 16 * k).bitwiseAND(F.lit(0xFFFF)) + F.lit(k << 16) for k in range(BLOCKS)])
-    rows = lines.select(F.explode(blocks).alias("block"), "line", "simhash")
+    rows = lines.select(F.explode(blocks).alias("block"), "line", "simhash", "length")
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(link, "a bigint, b bigint").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -121,12 +136,12 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
                         lines.append(words)
             if lines:
                 keys = pa.array([line_key(x) for x in lines], pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(at)), part.column("row_key").take(pa.array(at)), pa.array(number, pa.int32()), keys, pa.array(simhashes(lines).view(np.int64))], ["doc_id", "row_key", "number", "line", "simhash"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(at)), part.column("row_key").take(pa.array(at)), pa.array(number, pa.int32()), keys, pa.array(simhashes(lines).view(np.int64)), pa.array([len(line_text(x)) for x in lines], pa.int32())], ["doc_id", "row_key", "number", "line", "simhash", "length"])
 
-    lines = stored(docs.mapInArrow(split, "doc_id bigint, row_key bigint, number int, line bigint, simhash bigint"), "lines")
+    lines = stored(docs.mapInArrow(split, "doc_id bigint, row_key bigint, number int, line bigint, simhash bigint, length int"), "lines")
     place = F.struct("doc_id", "row_key", "number")
-    distinct = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.any_value("simhash").alias("simhash")), "distinct_lines")
-    pairs = stored(similar_lines(distinct), "pairs")
+    distinct = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.any_value("simhash").alias("simhash"), F.any_value("length").alias("length")), "distinct_lines")
+    pairs = stored(similar_lines(distinct, similarity), "pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct.select("line", "first.row_key"), "line")
     wanted = small_side(stored(wanted.groupBy("row_key").agg(F.collect_list("line").alias("wanted")), "wanted"))
@@ -138,13 +153,13 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
                 keys = set(keys)
                 for words in plain_lines(text):
                     if words and (key := line_key(words)) in keys:
-                        found[key] = b" ".join(words).decode("utf-8", "replace")
+                        found[key] = line_text(words)
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.string())], ["line", "words"])
 
     words = docs.select("row_key", "text").join(wanted, "row_key").select("text", "wanted").mapInArrow(pick, "line bigint, words string").dropDuplicates(["line"])
     words = stored(words, "line_words")
     both = pairs.join(words.selectExpr("line as a", "words as x"), "a").join(words.selectExpr("line as b", "words as y"), "b")
-    allowed = f"cast(greatest(length(x), length(y)) * {1 - similarity} as int)"
+    allowed = edits_allowed(similarity)
     # Most candidates differ little, which a narrow band of the edit matrix already shows.
     narrow = "cast(least(length(x), length(y)) / 50 as int)"
     alike = f"abs(length(x) - length(y)) <= {allowed} and (levenshtein(x, y, {narrow}) >= 0 or levenshtein(x, y, {allowed}) >= 0)"

@@ -178,6 +178,17 @@ def test_repeated_lines_stay_once(docs, empty):
     assert line_duplicates.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_of_other_lengths_do_not_stand_between_similar_ones():
+    keys, hashes = np.arange(6), np.array([8, 9, 10, 1 << 40, 1 << 40, 1 << 40], np.uint64)
+    links = line_duplicates.spanning_links(keys, hashes, np.array([100, 10, 99, 50, 5, 45]), 0.8)
+    assert {tuple(sorted(x)) for x in links} == {(0, 2), (3, 5)}
+
+
+def test_one_edit_in_five_letters_is_similar_enough(spark):
+    allowed = line_duplicates.edits_allowed(0.8)
+    assert spark.sql("select 'abcde' as x, 'abcdx' as y").selectExpr(allowed).first()[0] == 1
+
+
 def test_repeated_passages_match_a_plain_search(docs, empty):
     def least(d):
         return -(1 << 63) if d is None else d
