@@ -1,10 +1,10 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared by their words, lower-cased and with every digit as 0. Equal
-ones are grouped first. A 64-bit SimHash stands for each different line; two
-hashes that differ in three bits at most agree in one of their four blocks, so
-lines meet by block, and their edit similarity decides. Of every connected group,
-only the first occurrence stays.
+ones are grouped first. A 64-bit SimHash stands for each different line. Lines meet
+if one of its four blocks is equal; those
+whose hashes are close are compared, and their edit similarity decides. Of every
+connected group, only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -18,12 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemart.llm.common import WORD_BYTES, mixed, slices, small_side, stored, utf8, word_codes
-from ratemart.llm.components import connected_groups
+from ratemart.llm.linking import Near, linked_groups
 
 #: ``WORD_BYTES`` with all digits alike.
 LINE_BYTES = bytes(0x30 if 0x30 <= b <= 0x39 else b for b in WORD_BYTES)
-BITS = 3
-BLOCKS = BITS + 1
+#: 64-bit parts of a SimHash, each a column and cut into four blocks.
+WORDS = 1
+HASHES = [f"hash{k}" for k in range(WORDS)]
+#: Bits in which the SimHashes of similar lines may differ; four blocks find all of these.
+REACH = 3
+#: The bits of a byte as eight bytes.
+BIT_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
 
 def plain_lines(text: str | None) -> list[list[bytes]]:
@@ -43,58 +48,35 @@ def line_text(words: list[bytes]) -> str:
 
 
 def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """A 64-bit SimHash of the words of each line; no line is empty."""
+    """A row of ``WORDS`` 64-bit parts of the SimHash for each line; no line is empty."""
     sizes = np.array([len(x) for x in lines])
-    code = mixed(word_codes([w for x in lines for w in x]) + np.uint64(1))
-    bits = np.ascontiguousarray(np.unpackbits(code.view(np.uint8).reshape(-1, 8), axis=1).T)
-    votes = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=1, dtype=np.int32)
-    return np.packbits(np.ascontiguousarray((2 * votes > sizes).T), axis=1).view(np.uint64).ravel()
-
-
-def close_pairs(hashes: np.ndarray, block: int = 0) -> Iterator[tuple[int, int]]:
-    """Pairs of places whose hashes differ in ``BITS`` bits at most; large inputs are split by block first."""
-    if len(hashes) > 512 and block < 4:
-        for part in range(4):
-            bits = hashes >> np.uint64(16 * part + 4 * block) & np.uint64(0xFFF)
-            order = np.argsort(bits, kind="stable")
-            for group in np.split(order, np.flatnonzero(np.diff(bits[order])) + 1):
-                if 1 < len(group) < len(hashes):
-                    yield from ((group[i], group[j]) for i, j in close_pairs(hashes[group], block + 1))
-                elif len(group) > 1:
-                    yield from close_pairs(hashes, 4)
-                    return
-        return
-    for i in range(1, len(hashes)):
-        near = np.flatnonzero(np.bitwise_count(hashes[:i] ^ hashes[i]) <= BITS)
-        yield from ((int(j), i) for j in near)
-
-
-def spanning_links(keys: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """Links that connect all lines of a block that are within reach of each other, one less than lines at most.
-
-    Lines whose lengths alone rule out the similarity are never linked, so they do not
-    stand in for a link that holds.
-    """
-    order = np.lexsort((lengths, hashes))
-    keys, hashes, lengths = keys[order], hashes[order], lengths[order]
-    new = np.append(True, (hashes[1:] != hashes[:-1]) | (lengths[:-1] < similarity * lengths[1:]))
-    links = [(int(keys[i - 1]), int(keys[i])) for i in np.flatnonzero(~new)]
-    keys, hashes, lengths = keys[new], hashes[new], lengths[new].tolist()
-    up = list(range(len(keys)))
-
-    def root(i: int) -> int:
-        while up[i] != i:
-            up[i] = i = up[up[i]]
-        return i
-
-    for i, j in close_pairs(hashes):
-        if min(lengths[i], lengths[j]) < similarity * max(lengths[i], lengths[j]):
-            continue
-        a, b = root(i), root(j)
-        if a != b:
-            up[a] = b
-            links.append((int(keys[i]), int(keys[j])))
-    return links
+    code = word_codes([w for x in lines for w in x]) + np.uint64(1)
+    # Eight votes are counted at once, each in a byte of its own, so at most 255 words at a time.
+    pieces = -(-sizes // 255)
+    first = np.cumsum(pieces) - pieces
+    starts = np.repeat(np.cumsum(sizes) - sizes, pieces) + 255 * (np.arange(pieces.sum()) - np.repeat(first, pieces))
+    out = np.empty((len(lines), WORDS), np.uint64)
+    for k in range(WORDS):
+        votes = np.add.reduceat(BIT_BYTES[mixed(code + np.uint64(k << 32)).view(np.uint8).reshape(-1, 8)], starts, axis=0)
+        votes = np.add.reduceat(votes.view(np.uint8).reshape(-1, 64), first, axis=0, dtype=np.int32)
+        out[:, k] = np.packbits(2 * votes > sizes[:, None], axis=1).view(np.uint64).ravel()
+    return out
+
+
+def near_lines(similarity: float) -> Near:
+    """Tells which pairs of lines may be similar, by their lengths and SimHashes."""
+
+    def near(values: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        x, y = values["length"][i], values["length"][j]
+        fits = np.flatnonzero(np.minimum(x, y) >= similarity * np.maximum(x, y))
+        apart = np.zeros(len(fits), np.int64)
+        for c in HASHES:
+            apart += np.bitwise_count(values[c][i[fits]].view(np.uint64) ^ values[c][j[fits]].view(np.uint64))
+        out = np.zeros(len(i), bool)
+        out[fits] = apart <= REACH
+        return out
+
+    return near
 
 
 def edits_allowed(similarity: float) -> str:
@@ -102,26 +84,6 @@ def edits_allowed(similarity: float) -> str:
     return f"cast(greatest(length(x), length(y)) * {round(1 - similarity, 9)} as int)"
 
 
-def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """Candidate links ``(a, b)`` among different lines ``(line, simhash, length)``."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((0, 4), np.int64)
-        for batch in (*batches, None):
-            if batch is not None:
-                rest = np.concatenate([rest, np.column_stack([batch.column(c).to_numpy() for c in ("block", "line", "simhash", "length")])])
-            cuts = np.flatnonzero(np.diff(rest[:, 0])) + 1
-            whole = np.split(rest, cuts)
-            rest = whole.pop() if batch is not None else rest[:0]
-            links = [x for g in whole if len(g) > 1 for x in spanning_links(g[:, 1], g[:, 2].view(np.uint64), g[:, 3], similarity)]
-            if links:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
-
-    blocks = F.array(*[F.shiftrightunsigned("simhash", 16 * k).bitwiseAND(F.lit(0xFFFF)) + F.lit(k << 16) for k in range(BLOCKS)])
-    rows = lines.select(F.explode(blocks).alias("block"), "line", "simhash", "length")
-    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(link, "a bigint, b bigint").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
 def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """``(row_key, dropped)``: numbers of the lines to drop from each document that has any."""
 
@@ -136,15 +98,11 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
                         lines.append(words)
             if lines:
                 keys = pa.array([line_key(x) for x in lines], pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(at)), part.column("row_key").take(pa.array(at)), pa.array(number, pa.int32()), keys, pa.array(simhashes(lines).view(np.int64)), pa.array([len(line_text(x)) for x in lines], pa.int32())], ["doc_id", "row_key", "number", "line", "simhash", "length"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(at)), part.column("row_key").take(pa.array(at)), pa.array(number, pa.int32()), keys, pa.array([len(line_text(x)) for x in lines], pa.int32()), *[pa.array(h) for h in simhashes(lines).view(np.int64).T]], ["doc_id", "row_key", "number", "line", "length", *HASHES])
 
-    lines = stored(docs.mapInArrow(split, "doc_id bigint, row_key bigint, number int, line bigint, simhash bigint, length int"), "lines")
+    lines = stored(docs.mapInArrow(split, "doc_id bigint, row_key bigint, number int, line bigint, length int" + "".join(f", {c} bigint" for c in HASHES)), "lines")
     place = F.struct("doc_id", "row_key", "number")
-    distinct = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.any_value("simhash").alias("simhash"), F.any_value("length").alias("length")), "distinct_lines")
-    pairs = stored(similar_lines(distinct, similarity), "pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct.select("line", "first.row_key"), "line")
-    wanted = small_side(stored(wanted.groupBy("row_key").agg(F.collect_list("line").alias("wanted")), "wanted"))
+    distinct = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), *[F.any_value(c).alias(c) for c in ("length", *HASHES)]), "distinct_lines")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -156,16 +114,18 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
                         found[key] = line_text(words)
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.string())], ["line", "words"])
 
-    words = docs.select("row_key", "text").join(wanted, "row_key").select("text", "wanted").mapInArrow(pick, "line bigint, words string").dropDuplicates(["line"])
-    words = stored(words, "line_words")
-    both = pairs.join(words.selectExpr("line as a", "words as x"), "a").join(words.selectExpr("line as b", "words as y"), "b")
+    def texts_of(met: DataFrame) -> DataFrame:
+        wanted = met.withColumnRenamed("node", "line").join(distinct.select("line", "first.row_key"), "line")
+        wanted = small_side(stored(wanted.groupBy("row_key").agg(F.collect_list("line").alias("wanted")), "wanted"))
+        return docs.select("row_key", "text").join(wanted, "row_key").select("text", "wanted").mapInArrow(pick, "line bigint, words string").dropDuplicates(["line"])
+
     allowed = edits_allowed(similarity)
     # Most candidates differ little, which a narrow band of the edit matrix already shows.
     narrow = "cast(least(length(x), length(y)) / 50 as int)"
     alike = f"abs(length(x) - length(y)) <= {allowed} and (levenshtein(x, y, {narrow}) >= 0 or levenshtein(x, y, {allowed}) >= 0)"
-    links = both.where(F.expr(alike)).select("a", "b")
-
-    groups = connected_groups(links).select(F.col("node").alias("line"), "root")
+    blocks = F.array(*[F.shiftrightunsigned(c, 16 * k).bitwiseAND(F.lit(0xFFFF)) + F.lit((4 * n + k) << 16) for n, c in enumerate(HASHES) for k in range(4)])
+    nodes = distinct.select(F.col("line").alias("node"), blocks.alias("buckets"), "length", *HASHES)
+    groups = linked_groups(nodes, texts_of, lambda both: both.where(F.expr(alike)).select("a", "b"), near_lines(similarity)).withColumnRenamed("node", "line")
     repeated = distinct.join(groups, "line", "left").where("n > 1 or root is not null").select("line", "first", F.coalesce("root", "line").alias("root"))
     kept = stored(repeated.join(repeated.groupBy("root").agg(F.min("first").alias("kept")), "root").select("line", "kept"), "kept_lines")
     dropped = lines.join(kept, "line").where(~((F.col("row_key") == F.col("kept.row_key")) & (F.col("number") == F.col("kept.number"))))

@@ -26,6 +26,7 @@ from ratemart.llm import (
 )
 from ratemart.llm.components import connected_groups
 from ratemart.llm.fm_index import FmIndex
+from ratemart.llm.linking import bucket_pairs, linked_groups
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -153,6 +154,19 @@ def test_near_duplicates_share_a_class(docs, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_every_link_in_a_bucket_is_found(spark):
+    # All meet in one bucket, but only numbers with equal remainders are alike.
+    nodes = spark.createDataFrame([(i, [7]) for i in range(60)], "node bigint, buckets array<bigint>")
+    groups = linked_groups(nodes, lambda met: met.selectExpr("node", "node % 20 as text"), lambda both: both.where("x = y").select("a", "b"))
+    assert {r.node: r.root for r in groups.collect()} == {i: i % 20 for i in range(60)}
+
+
+def test_a_group_of_copies_gives_few_pairs():
+    first, second, more = bucket_pairs(np.zeros(5000, np.int64), np.arange(5000), 1)
+    assert len(first) == 4999 and more and set(first) | set(second) == set(range(5000))
+    assert len(bucket_pairs(np.zeros(5000, np.int64), np.zeros(5000, np.int64), 8)[0]) == 0
+
+
 def test_signatures_estimate_the_similarity():
     a, b = (near_duplicates.weighted_shingles(" ".join(prose(1, 400).split()[k : k + 350])) for k in (0, 40))
     table = near_duplicates.signatures([a, b], 2000) & np.uint64(0xFFFFFFFF)
@@ -178,10 +192,14 @@ def test_repeated_lines_stay_once(docs, empty):
     assert line_duplicates.drop_repeated_lines(empty).count() == 0
 
 
-def test_lines_of_other_lengths_do_not_stand_between_similar_ones():
-    keys, hashes = np.arange(6), np.array([8, 9, 10, 1 << 40, 1 << 40, 1 << 40], np.uint64)
-    links = line_duplicates.spanning_links(keys, hashes, np.array([100, 10, 99, 50, 5, 45]), 0.8)
-    assert {tuple(sorted(x)) for x in links} == {(0, 2), (3, 5)}
+def test_long_lines_count_every_word():
+    words = [b"a"] * 300 + [b"b"] * 299
+    assert (line_duplicates.simhashes([words, [b"a"], [b"b"] * 700])[[0, 2]] == line_duplicates.simhashes([[b"a"], [b"b"]])).all()
+
+
+def test_lines_of_other_lengths_are_not_near():
+    values = {"length": np.array([100, 10, 99])} | {c: np.zeros(3, np.int64) for c in line_duplicates.HASHES}
+    assert line_duplicates.near_lines(0.8)(values, np.array([0, 0]), np.array([1, 2])).tolist() == [False, True]
 
 
 def test_one_edit_in_five_letters_is_similar_enough(spark):
