@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared by their words, lower-cased and with every digit as 0. Equal
-ones are grouped first. A 64-bit SimHash stands for each different line. Lines meet
-if one of its four blocks is equal; those
+ones are grouped first. A 256-bit SimHash stands for each different line. Lines meet
+if one of its sixteen blocks is equal, which holds for nearly all similar ones; those
 whose hashes are close are compared, and their edit similarity decides. Of every
 connected group, only the first occurrence stays.
 """
@@ -23,10 +23,10 @@ from ratemart.llm.linking import Near, linked_groups
 #: ``WORD_BYTES`` with all digits alike.
 LINE_BYTES = bytes(0x30 if 0x30 <= b <= 0x39 else b for b in WORD_BYTES)
 #: 64-bit parts of a SimHash, each a column and cut into four blocks.
-WORDS = 1
+WORDS = 4
 HASHES = [f"hash{k}" for k in range(WORDS)]
-#: Bits in which the SimHashes of similar lines may differ; four blocks find all of these.
-REACH = 3
+#: Bits in which the SimHashes of similar lines may differ; those of unrelated ones differ in about 120.
+REACH = 64
 #: The bits of a byte as eight bytes.
 BIT_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 

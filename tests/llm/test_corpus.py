@@ -192,6 +192,17 @@ def test_repeated_lines_stay_once(docs, empty):
     assert line_duplicates.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_with_a_replaced_word_meet():
+    near, met = line_duplicates.near_lines(0.8), 0
+    for k in range(100):
+        words = prose(k, 20).encode().split()
+        hashes = line_duplicates.simhashes([words, [*words[:9], b"other", *words[10:]]])
+        values = {"length": np.array([100, 100])} | {c: hashes[:, n].view(np.int64) for n, c in enumerate(line_duplicates.HASHES)}
+        same_block = (hashes[0].view(np.uint16) == hashes[1].view(np.uint16)).any()
+        met += same_block and near(values, np.array([0]), np.array([1]))[0]
+    assert met > 90
+
+
 def test_long_lines_count_every_word():
     words = [b"a"] * 300 + [b"b"] * 299
     assert (line_duplicates.simhashes([words, [b"a"], [b"b"] * 700])[[0, 2]] == line_duplicates.simhashes([[b"a"], [b"b"]])).all()
