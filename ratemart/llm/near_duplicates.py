@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemart.llm.common import mixed, shingle_codes, slices, small_side, stored, words_of
-from ratemart.llm.components import connected_groups
+from ratemart.llm.linking import linked_groups
 
 WORDS = 5
 
@@ -74,9 +74,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int =
     Documents belong together if a chain of pairs, each at least ``similarity``
     alike, links them; ``root`` is the smallest text key and ``class_id`` the smallest id among them. Equal texts
     always belong together, null and empty ones too, and only one of each enters the
-    comparison. In every band, each text is compared with the two whose random
-    order is first and last there, so work grows with the texts and not with their
-    pairs; the order differs from band to band, which links groups in many ways.
+    comparison. Any two texts that share a band are compared, unless links found
+    before already connect them.
     A null id stays null, and so does the class of texts that only have null ids.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -94,23 +93,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int =
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), keys], ["doc_id", "text_key", "bands"])
 
     signed = stored(docs.mapInArrow(sign, "doc_id bigint, text_key binary, bands array<bigint>"), "signatures")
-    texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    keyed = texts.select("text_key", F.explode("bands").alias("band"))
-    place = F.struct(F.xxhash64("band", "text_key"), "text_key")
-    ends = keyed.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    pairs = (
-        keyed.join(ends, "band")
-        .select(F.col("text_key").alias("a"), F.explode(F.array("first.text_key", "last.text_key")).alias("b"))
-        .where("a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    pairs = stored(pairs, "pairs")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct().join(signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")), "text_key")
-    needed = small_side(stored(needed, "compared"))
-    same = (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))
-    found = stored(docs.alias("d").join(needed.alias("n"), same, "left_semi").dropDuplicates(["text_key", "doc_id"]).select("text_key", "text"), "texts")
+    texts = signed.groupBy("text_key").agg(F.any_value("bands").alias("bands"))
+
+    def texts_of(met: DataFrame) -> DataFrame:
+        needed = met.withColumnRenamed("node", "text_key").join(signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")), "text_key")
+        needed = small_side(stored(needed, "compared"))
+        same = (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))
+        return docs.alias("d").join(needed.alias("n"), same, "left_semi").dropDuplicates(["text_key", "doc_id"]).select("text_key", "text")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,9 +107,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int =
                 alike = [probability_jaccard(known_shingles(x), known_shingles(y)) >= similarity for x, y in zip(part.column("x").to_pylist(), part.column("y").to_pylist(), strict=True)]
                 yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    both = pairs.join(found.select(F.col("text_key").alias("a"), F.col("text").alias("x")), "a").join(found.select(F.col("text_key").alias("b"), F.col("text").alias("y")), "b")
-    links = both.select("a", "b", "x", "y").mapInArrow(verify, "a binary, b binary")
-    groups = connected_groups(links).select(F.col("node").alias("text_key"), "root")
+    nodes = texts.select(F.col("text_key").alias("node"), F.col("bands").alias("buckets"))
+    groups = linked_groups(nodes, texts_of, lambda both: both.mapInArrow(verify, "a binary, b binary")).withColumnRenamed("node", "text_key")
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("least")).join(groups, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     classes = texts.join(texts.groupBy("root").agg(F.min("least").alias("class_id")), "root").select("text_key", "root", "class_id")
     return signed.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "text_key", "root", "class_id")
