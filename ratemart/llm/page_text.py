@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from ratemart.llm.boosted_trees import BoostedTrees, fit_trees
 from ratemart.llm.common import slices
 
-SILENT = {"script", "style", "head", "title", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object"}
+SILENT = {"script", "style", "title", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track"}
+#: Tags that may be left out and never hold text apart from the page's.
+FRAME = {"html", "head", "body"}
 #: Elements that end an open one of the same group.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 TAGS = ["article", "main", "section", "div", "p", "h1", "h2", "h3", "h4", "ul", "ol", "li", "table", "tr", "td", "blockquote", "pre", "figure", "nav", "header", "footer", "aside", "form", "body"]
@@ -43,7 +45,14 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Page(HTMLParser):
-    """Block elements of a page in order, each with its parent, and the pieces of text between their borders."""
+    """Block elements of a page in order, each with its parent, and the pieces of text between their borders.
+
+    A silent element without an end tag ends with its parent.
+    """
+
+    #: Only these hold plain text up to their end tag, so that others can end without one.
+    CDATA_CONTENT_ELEMENTS = ("script", "style")
+    RCDATA_CONTENT_ELEMENTS = ()
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -51,20 +60,23 @@ class Page(HTMLParser):
         self.pieces: list[tuple[int, str, bool]] = []
         self.open = [("body", 0)]
         self.silent, self.links = "", 0
+        self.inner: list[str] = []
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent:
+        if self.silent and not self._ends_silent(tag):
+            if tag not in VOID and tag != self.silent or tag in ("svg", "object", "template"):
+                self.inner.append(tag)
             return
         if tag in SILENT:
-            self.silent = tag
+            self.silent, self.inner = tag, []
             return
         if tag in INLINE:
             self.links += tag == "a"
             return
         self.pieces.append((self.open[-1][1], " ", False))
-        if tag in VOID or tag in ("html", "body"):
+        if tag in VOID or tag in FRAME:
             return
         self._end_implied(tag)
         self.links = 0
@@ -73,6 +85,19 @@ class Page(HTMLParser):
         self.attributes.append(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role", "itemprop", "data-kind")))
         self.open.append((tag, len(self.tags) - 1))
 
+    def _ends_silent(self, tag: str) -> bool:
+        """Whether a start tag ends the silent element: it cannot stand there, or it ends the parent."""
+        blocks = any(x in TAGS or x in ("foreignobject", "dl") for x in self.inner)
+        parent = self.open[-1][0]
+        ends = tag == "body" or not blocks and (
+            (self.silent in ("select", "svg", "title") and tag in TAGS)
+            or (parent == "p" and tag in TAGS and self.silent != "template")
+            or any(tag in g and parent in g for g in SIBLINGS)
+        )
+        if ends:
+            self.silent = ""
+        return ends
+
     def _end_implied(self, tag: str) -> None:
         if self.open[-1][0] == "p":
             self.open.pop()
@@ -82,9 +107,15 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            if tag == self.silent or (self.silent == "title" and tag == "head"):
-                self.silent = ""
-            return
+            if tag in self.inner:
+                del self.inner[len(self.inner) - 1 - self.inner[::-1].index(tag) :]
+                return
+            own = tag == self.silent
+            if not own and tag not in FRAME and all(tag != t for t, _ in self.open[1:]):
+                return
+            self.silent = ""
+            if own:
+                return
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return

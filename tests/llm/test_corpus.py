@@ -256,6 +256,22 @@ def test_fingerprints_follow_edits(docs, empty):
     assert fingerprints.edited_fingerprints(empty).count() == 0
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<html><head><title>t</title><meta charset=utf-8><body><p>main</p>",
+        "<head><title>t</title><style>x</style><p>main</p>",
+        "<head><title>t</head><body><p>main</p>",
+        *[f"<div><{tag}><b>t</b></div><p>main</p>" for tag in ("select", "button", "svg", "object", "iframe", "noscript", "textarea")],
+        "<ul><li><button>t<li>main</ul>",
+        "<svg><g>t</g><svg>t</svg>t</svg><p>main</p>",
+        "<div><object><div>t</div>t</object>main</div>",
+    ],
+)
+def test_left_out_end_tags_keep_the_page(html):
+    assert "".join(data for _, data, _ in page_text.Page(html).pieces).split() == ["main"]
+
+
 def test_main_text_leaves_the_rest_out(spark):
     model = page_text.train_page_model(400)
     story = "".join(f"<p>{prose(k, 40)}. More &amp; more.</p>" for k in range(4))
