@@ -1,10 +1,10 @@
 """Order MinHash fingerprints: likeness by edit distance, in built-in functions only.
 
-A text's runs of three words are hashed and fall into bins by their hash; equal runs
-are told apart by occurrence, the first counting as the smallest. Each bin keeps its
-two smallest runs, puts them back into text order and hashes the pair. Two texts agree in a bin only if they hold the
-same runs in the same order, so moved passages count as changes, which a plain
-MinHash would miss.
+A text's runs of three words are hashed, each together with the number of its
+occurrence in the text, and fall into bins by their hash. Each bin keeps its two
+smallest, puts them back into text order and hashes the pair. Two texts agree in a bin
+only if they hold the same runs, as often and in the same order, so moved and repeated
+passages count as changes, which a plain MinHash would miss.
 """
 
 from __future__ import annotations
@@ -36,6 +36,30 @@ def hashed(code: Column, place: Column) -> Column:
     return code.bitwiseAND(F.lit(~PLACE)).bitwiseOR(place.cast("bigint"))
 
 
+def numbered(codes: Column) -> Column:
+    """Ordered ``hashed`` codes, with the number of its occurrence hashed into each repeated one, in order again."""
+
+    def code(x: Column) -> Column:
+        return F.shiftright(x, PLACE_BITS)
+
+    def renumber(again: Column) -> Column:
+        # Places where another run begins; its second occurrence is there.
+        starts = F.filter(F.sequence(F.lit(0), F.size(again)), lambda i: (i < F.size(again)) & ~code(F.get(again, i)).eqNullSafe(code(F.get(again, i - 1))))
+
+        def one(starts: Column) -> Column:
+            def run(s: Column, k: Column) -> Column:
+                places = F.sequence(s, F.coalesce(F.get(starts, k + 1), F.size(again)) - 1)
+                return F.transform(places, lambda i: hashed(F.xxhash64(code(F.get(again, i)), i - s + 1), F.get(again, i).bitwiseAND(F.lit(PLACE))))
+
+            return F.flatten(F.transform(starts, run))
+
+        return let(starts, one)
+
+    again = F.filter(codes, lambda x, i: code(x).eqNullSafe(code(F.get(codes, i - 1))))
+    first = F.filter(codes, lambda x, i: ~code(x).eqNullSafe(code(F.get(codes, i - 1))))
+    return let(again, lambda a: F.when(F.size(a) == 0, codes).otherwise(F.sort_array(F.concat(first, renumber(a)))))
+
+
 def fingerprint(text: Column) -> Column:
     """One hash per bin as an array, null for an empty bin. A null text is empty."""
 
@@ -58,7 +82,7 @@ def fingerprint(text: Column) -> Column:
         return let(least, bins)
 
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
-    return let(let(words, runs), binned)
+    return let(let(let(words, runs), numbered), binned)
 
 
 def fingerprint_text(bins: Column) -> Column:

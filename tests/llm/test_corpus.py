@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratemart.llm import (
@@ -256,6 +257,14 @@ def test_fingerprints_follow_edits(docs, empty):
     assert fingerprints.edited_fingerprints(empty).count() == 0
 
 
+def test_fingerprints_count_repeats(spark):
+    line = prose(1, 12) + " "
+    moved = [" ".join(prose(k, 30) for k in order) for order in ([1, 1, 2, 2, 3, 3], [3, 1, 2, 3, 2, 1])]
+    rows = spark.createDataFrame([(line * 10, line * 1000), (line * 10, line * 10), tuple(moved)], "a string, b string")
+    alike = [r[0] for r in rows.coalesce(1).select(fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))).collect()]
+    assert alike[0] < 0.3 and alike[1] == 1 and alike[2] < 0.8
+
+
 @pytest.mark.parametrize(
     "html",
     [
