@@ -5,8 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ratemart.llm import decontamination, fingerprints, line_duplicates, near_duplicates, packing, page_text, quality, repeated_passages, tokenization, toxicity
+from pyspark.sql import functions as F
+
+from ratemart.llm import (
+    decontamination,
+    filter_audit,
+    fingerprints,
+    line_duplicates,
+    near_duplicates,
+    packing,
+    page_text,
+    quality,
+    repeated_passages,
+    tokenization,
+    toxicity,
+    vector_search,
+)
 from ratemart.sources.tables import new_run_folder, read_table
 
 
@@ -71,3 +85,15 @@ def page_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of all documents without passages of 50 bytes that an earlier one holds."""
     return repeated_passages.cut_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def filter_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, for every order of applying them."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
+    return filter_audit.audit_filters(docs, read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"]))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
