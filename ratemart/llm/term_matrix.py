@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ratemart.llm.common import slices, stored, utf8
 
 #: Text of one shard, about; a longer document is a shard of its own.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Buckets of the dictionary.
 BUCKETS = 1024
 
