@@ -16,14 +16,12 @@ derives the figures of all orders from those few counts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from itertools import permutations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemart.llm.common import slices, utf8
 from ratemart.llm.term_matrix import row_totals, term_matrix
 
 FILTERS = "ABCDE"
@@ -41,18 +39,10 @@ def character_filters(text: bytes) -> str:
     return "C" * shouting + "D" * (len(text.translate(None, MARKS)) < len(text))
 
 
-def with_text_marks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, part, text)`` with ``failed``, the failed ones of C and D, and ``digest``, the SHA-256 of the text."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            texts = [utf8(t) for t in batch.column("text").to_pylist()]
-            failed = pa.array(map(character_filters, texts), pa.string())
-            digests = pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, failed, digests], [*batch.schema.names, "failed", "digest"])
-
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(mark, f"{kinds}, failed string, digest binary")
+def describe_texts(texts: list[bytes]) -> dict[str, pa.Array]:
+    """The failed ones of C and D, and the SHA-256, of each text."""
+    digests = [hashlib.sha256(t).digest() for t in texts]
+    return {"failed": pa.array(map(character_filters, texts), pa.string()), "digest": pa.array(digests, pa.binary())}
 
 
 def failed_filters(docs: DataFrame, labels: DataFrame, part: str = "source") -> DataFrame:
@@ -63,10 +53,10 @@ def failed_filters(docs: DataFrame, labels: DataFrame, part: str = "source") ->
     repeated rows of that id count as later copies.
     """
     rows = docs.select("doc_id", F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), "text")
-    marked = with_text_marks(rows).select("text", F.struct("doc_id", "part", "failed", "digest").alias("row"))
+    matrix = term_matrix(rows, describe_texts, "failed: string, digest: binary")
     few_words = F.when(F.col("n_words") < LEAST_WORDS, F.lit("A")).otherwise(F.lit(""))
     monotonous = 100 * F.col("n_distinct") < LEAST_DISTINCT_PERCENT * F.col("n_words")
-    totals = row_totals(term_matrix(marked)).select(
+    totals = row_totals(matrix).select(
         "row.doc_id", "row.part", "row.digest", F.concat(few_words, F.when(monotonous, F.lit("B")).otherwise(F.lit("")), "row.failed").alias("failed")
     )
     judged = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from ratemart.llm.common import slices, stored, utf8
 
+#: Gives further columns for some texts, by name.
+Describe = Callable[[list[bytes]], dict[str, pa.Array]]
+
 #: Text of one shard, about; a longer document is a shard of its own.
 SHARD_BYTES = 8 << 20
 #: Buckets of the dictionary.
@@ -53,28 +56,33 @@ def encode_rows(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray
     return lists, np.array(starts, np.int64), place[np.concatenate(columns)], np.concatenate(counts)
 
 
-def local_shards(docs: DataFrame) -> DataFrame:
+def local_shards(docs: DataFrame, describe: Describe | None = None, described: str = "") -> DataFrame:
     """Shards of the matrix whose columns are places in the shard's own ``words``.
 
-    ``docs`` has ``text`` and a struct ``row``, which ``rows`` lists in the order of the
-    matrix. A null text has no words. A shard is named by the task and the order it was
-    made in, so the result must be stored before it is read twice.
+    ``rows`` lists the other columns of ``docs`` beside ``text`` in the order of the matrix,
+    then what ``describe`` tells about the texts, with the types ``described``. A null text
+    has no words. A shard is named by the task and the order it was made in, so the result
+    must be stored before it is read twice.
     """
+    carried = [f for f in docs.schema if f.name != "text"]
+    names = [f.name for f in carried]
+    row = ", ".join([*(f"`{f.name}`: {f.dataType.simpleString()}" for f in carried), *filter(None, [described])])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(slices(batches, "text", SHARD_BYTES)):
-            words, starts, columns, counts = encode_rows([utf8(t) for t in batch.column("text").to_pylist()])
-            rows = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), pa.concat_arrays([batch.column("row")]))
-            buffers = [pa.array([x.tobytes()], pa.binary()) for x in (starts, columns, counts)]
+            texts = [utf8(t) for t in batch.column("text").to_pylist()]
+            about = describe(texts) if describe else {}
+            columns = [*(pa.concat_arrays([batch.column(c)]) for c in names), *about.values()]
+            rows = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.StructArray.from_arrays(columns, [*names, *about]))
+            words, *buffers = encode_rows(texts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([first + number]), pa.array([words], pa.list_(pa.binary())), rows, *buffers],
+                [pa.array([first + number]), pa.array([words], pa.list_(pa.binary())), rows, *(pa.array([x.tobytes()], pa.binary()) for x in buffers)],
                 ["shard", "words", "rows", "starts", "columns", "counts"],
             )
 
-    row = docs.schema["row"].dataType.simpleString()
-    schema = f"shard bigint, words array<binary>, rows array<{row}>, starts binary, columns binary, counts binary"
-    return docs.select("text", "row").mapInArrow(encode, schema)
+    schema = f"shard bigint, words array<binary>, rows array<struct<{row}>>, starts binary, columns binary, counts binary"
+    return docs.select("text", *names).mapInArrow(encode, schema)
 
 
 def dictionary_numbers(lists: DataFrame) -> DataFrame:
@@ -94,12 +102,13 @@ def dictionary_numbers(lists: DataFrame) -> DataFrame:
     return ordered.mapInArrow(number, "shard bigint, bucket int, terms binary")
 
 
-def term_matrix(docs: DataFrame) -> DataFrame:
-    """The matrix ``(shard, rows, starts, terms, counts)`` of ``docs``, which has ``text`` and a struct ``row``.
+def term_matrix(docs: DataFrame, describe: Describe | None = None, described: str = "") -> DataFrame:
+    """The matrix ``(shard, rows, starts, terms, counts)`` of the column ``text`` of ``docs``.
 
     ``starts``, ``terms`` and ``counts`` are little-endian buffers of 64, 64 and 32 bits.
+    ``rows`` holds the other columns and what ``describe`` adds, see ``local_shards``.
     """
-    shards = stored(local_shards(docs), "shards")
+    shards = stored(local_shards(docs, describe, described), "shards")
     lists = shards.select("shard", F.posexplode("words").alias("bucket", "words")).where(F.length("words") > 0)
     numbers = dictionary_numbers(lists).groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("bucket", "terms"))).alias("named"))
     named = shards.drop("words").join(numbers.select("shard", F.col("named.terms").alias("named")), "shard", "left")

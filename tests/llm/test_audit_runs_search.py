@@ -69,14 +69,14 @@ def test_terms_are_equal_for_equal_words_of_all_shards(spark, monkeypatch):
     monkeypatch.setattr(term_matrix, "SHARD_BYTES", 40)
     texts = ["b a b", None, "c a", "a d d d " * 9, "", "e c b"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
-    matrix = term_matrix.term_matrix(docs.select("text", F.struct("doc_id", "text").alias("row"))).collect()
+    matrix = term_matrix.term_matrix(docs.withColumn("original", F.col("text"))).collect()
     assert len(matrix) > 1
     word_of: dict[int, str] = {}
     for shard in matrix:
         starts = memoryview(shard.starts).cast("q")
         terms, counts = memoryview(shard.terms).cast("q"), memoryview(shard.counts).cast("i")
         for i, row in enumerate(shard.rows):
-            words = (row.text or "").split()
+            words = (row.original or "").split()
             entries = {terms[k]: counts[k] for k in range(starts[i], starts[i + 1])}
             assert sorted(entries.values()) == sorted(words.count(w) for w in set(words))
             # The words of a row are taken in order of their first use.
