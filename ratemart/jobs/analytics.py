@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemart.jobs.marts import ENRICHED_RATES_SQL, STAGED_RATES_SQL
-from ratemart.operators.correlation import pairwise_correlation
 from ratemart.operators.graph import shortest_hops
 from ratemart.plans import models
 from ratemart.plans import series_stats as st
@@ -103,17 +102,7 @@ def rolling_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of daily percentage changes between code pairs of one source, 30+ shared dates."""
-    fact = _fact(spark, data_dir)
-    corr = pairwise_correlation(
-        fact, ["source_id"], "char_code", "rate_date", "pct_change", F.year("rate_date"), 30
-    )
-    return corr.select(
-        "source_id",
-        F.col("item_a").alias("code_a"),
-        F.col("item_b").alias("code_b"),
-        F.col("n_shared").alias("n_dates"),
-        "correlation",
-    )
+    return st.change_correlation(_staged(spark, data_dir))
 
 
 def approx_change_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,13 +329,19 @@ from {_FACT} f
 window w as (partition by source_id, char_code order by rate_date, rate rows between 19 preceding and current row)
 """
 
+SETTLED_CHANGES_SQL = f"""
+select s.source_id, s.char_code, s.rate_date, s.pct_change, k.n > 1 as repeated, coalesce(k.before > 1, false) as after_repeat
+from {_FACT} s
+join (select *, lag(n) over (partition by source_id, char_code order by rate_date) as before
+      from (select source_id, char_code, rate_date, count(*) as n from {_STAGED} group by all)) k
+using (source_id, char_code, rate_date)
+"""
+
 CHANGE_CORRELATION_SQL = f"""
-with f as (select source_id, char_code, rate_date, cast(pct_change as double) as x from {_FACT} f
-           where pct_change is not null),
-rep as (select source_id, rate_date from {_STAGED} s group by source_id, rate_date, char_code
-        having count(*) > 1),
-g as (select * from f where not exists (
-        select 1 from rep where rep.source_id = f.source_id and rep.rate_date = f.rate_date))
+with c as ({SETTLED_CHANGES_SQL}),
+g as (select source_id, char_code, rate_date, cast(pct_change as double) as x from c
+      where pct_change is not null and not after_repeat and not exists (
+        select 1 from c r where r.repeated and r.source_id = c.source_id and r.rate_date = c.rate_date))
 select a.source_id, a.char_code as code_a, b.char_code as code_b, count(*) as n_dates,
        case when stddev_pop(a.x) = 0 or stddev_pop(b.x) = 0 then null else corr(a.x, b.x) end as correlation
 from g a join g b on a.source_id = b.source_id and a.rate_date = b.rate_date and a.char_code < b.char_code

@@ -1,15 +1,16 @@
 """Load jobs: snapshot documents and record batches into the raw table, replay and runs.
 
 Each job takes ``(spark, data_dir)``. ``rates_current`` in that folder is the
-raw table as it stood before the run; a job copies it into a fresh warehouse
-folder under the shared checkpoint folder, loads into that copy, and returns
-the result read back from storage. Rejected documents and refused batches
-are written to a quarantine folder of the warehouse with their reasons.
+raw table as it stood before the run. Without a ``warehouse`` a job makes a fresh
+one under the shared checkpoint folder, whose raw table starts from it; given a
+warehouse, it loads into the raw table that stands there. Rejected documents and
+refused batches are written to a quarantine folder of the warehouse with their reasons.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from dataclasses import dataclass
 
@@ -17,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemart.jobs.snapshots import read_docs
-from ratemart.plans import loads, marts
+from ratemart.plans import catch_up, loads, marts, refresh
 from ratemart.plans import snapshots as sn
-from ratemart.plans.marts import QualityGateError
+from ratemart.plans.catch_up import RAW_TABLE
+from ratemart.sources.commits import WriterLock
 from ratemart.sources.raw_table import (
+    GRAIN,
     ensure_raw_table,
     load_time,
     read_raw_table,
@@ -28,7 +31,9 @@ from ratemart.sources.raw_table import (
     write_new_raw_table,
 )
 from ratemart.sources.snapshots import classify
-from ratemart.sources.tables import new_run_folder, read_raw_rates, read_table, table_path
+from ratemart.sources.tables import new_run_folder, read_raw_rates, read_table
+
+log = logging.getLogger(__name__)
 
 RECORD_COLUMNS = [
     "batch_id",
@@ -74,7 +79,7 @@ def as_of(spark: SparkSession, data_dir: str, at: dt.datetime | None) -> Column:
 def warehouse_with_raw(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str]:
     """A fresh warehouse folder whose raw table starts as ``rates_current`` of ``data_dir``."""
     warehouse = new_run_folder(spark, label)
-    raw_path = os.path.join(warehouse, "raw_exchange_rates")
+    raw_path = os.path.join(warehouse, RAW_TABLE)
     ensure_raw_table(spark, raw_path, read_raw_rates(spark, data_dir))
     return warehouse, raw_path
 
@@ -93,41 +98,50 @@ def load_documents(
     warehouse: str,
     loaded_at: Column,
     arrival: list[str] = loads.DOC_ARRIVAL,
+    initial: DataFrame | None = None,
+    grain: str = GRAIN,
 ) -> LoadResult:
     """Validate every document, quarantine the rejects, then upsert the accepted entries.
 
     ``arrival`` orders the documents; for a key given by several of them the
-    latest wins.
+    latest wins. A raw table that doesn't exist yet starts as ``initial``, partitioned by
+    ``grain``.
     """
     classified = _stage_classified(spark, docs, warehouse)
     rejected = sn.rejected_snapshots(classified)
     rejected.write.mode("append").parquet(os.path.join(warehouse, "quarantine", "documents"))
-    applied = upsert_into(spark, raw_path, loads.document_deliveries(classified, arrival), arrival, loaded_at)
-    return LoadResult(applied, read_raw_table(spark, raw_path), rejected)
+    applied = upsert_into(spark, raw_path, loads.document_deliveries(classified, arrival), arrival, loaded_at, grain, initial)
+    return LoadResult(applied, read_raw_table(spark, raw_path, grain), rejected)
 
 
 def load_records(
-    spark: SparkSession, records: DataFrame, raw_path: str, warehouse: str, loaded_at: Column
+    spark: SparkSession,
+    records: DataFrame,
+    raw_path: str,
+    warehouse: str,
+    loaded_at: Column,
+    initial: DataFrame | None = None,
+    grain: str = GRAIN,
 ) -> LoadResult:
     """Refuse invalid batches (quarantined with reasons), then upsert the accepted lines."""
     refused = loads.batch_violations(loads.clean_record_lines(records))
     refused.write.mode("append").parquet(os.path.join(warehouse, "quarantine", "batches"))
-    applied = upsert_into(spark, raw_path, loads.record_deliveries(records), loads.RECORD_ARRIVAL, loaded_at)
-    return LoadResult(applied, read_raw_table(spark, raw_path), refused)
+    applied = upsert_into(spark, raw_path, loads.record_deliveries(records), loads.RECORD_ARRIVAL, loaded_at, grain, initial)
+    return LoadResult(applied, read_raw_table(spark, raw_path, grain), refused)
 
 
 def load_snapshot_docs_job(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Parse every landed document and upsert the accepted rates; returns the raw table after the run."""
-    warehouse, raw_path = warehouse_with_raw(spark, data_dir, "load-docs")
-    docs = read_docs(spark, data_dir, LOAD_DOC_COLUMNS)
-    return load_documents(spark, docs, raw_path, warehouse, as_of(spark, data_dir, at)).table
+    warehouse = new_run_folder(spark, "load-docs")
+    docs, raw = read_docs(spark, data_dir, LOAD_DOC_COLUMNS), read_raw_rates(spark, data_dir)
+    return load_documents(spark, docs, os.path.join(warehouse, RAW_TABLE), warehouse, as_of(spark, data_dir, at), initial=raw).table
 
 
 def load_record_batches_job(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Validate record batches and upsert the accepted ones; returns the raw table after the run."""
-    warehouse, raw_path = warehouse_with_raw(spark, data_dir, "load-records")
-    records = read_table(spark, data_dir, "rate_records", RECORD_COLUMNS)
-    return load_records(spark, records, raw_path, warehouse, as_of(spark, data_dir, at)).table
+    warehouse = new_run_folder(spark, "load-records")
+    records, raw = read_table(spark, data_dir, "rate_records", RECORD_COLUMNS), read_raw_rates(spark, data_dir)
+    return load_records(spark, records, os.path.join(warehouse, RAW_TABLE), warehouse, as_of(spark, data_dir, at), raw).table
 
 
 def validate_record_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +183,7 @@ def replay_landed_history_job(spark: SparkSession, data_dir: str, at: dt.datetim
         os.path.join(warehouse, "quarantine", "batches")
     )
     rows = loads.replay_history(classified, records, as_of(spark, data_dir, at))
-    return write_new_raw_table(spark, os.path.join(warehouse, "raw_exchange_rates"), rows)
+    return write_new_raw_table(spark, os.path.join(warehouse, RAW_TABLE), rows)
 
 
 def docs_requested_between(requests: DataFrame, docs: DataFrame, start, end) -> DataFrame:
@@ -180,29 +194,46 @@ def docs_requested_between(requests: DataFrame, docs: DataFrame, start, end) ->
     return docs.join(wanted, "request_id", "left_semi")
 
 
+@dataclass
+class RunResult:
+    """A run's load, rejects included, and the marts built after it."""
+
+    load: LoadResult
+    build: marts.MartBuild
+
+
 def run_range(
     spark: SparkSession,
     data_dir: str,
     start,
     end,
     warehouse: str,
-    raw_path: str,
     loaded_at: Column,
+    initial: DataFrame | None = None,
     gated: bool = False,
-) -> marts.MartBuild:
+) -> RunResult:
     """Load the documents requested for ``[start, end]``, rebuild the marts and test them.
 
-    Bad documents withhold only themselves: the rest load first, and the
-    rejects are reported afterwards through the quarantine and the result.
+    Bad documents withhold only themselves: the rest load first, and the result reports
+    the rejects. If nothing loads and there is no raw table, it and the marts are made
+    empty (or from ``initial``). Only one run writes to a warehouse at a time.
     """
     requests = read_table(spark, data_dir, "fetch_requests", ["request_id", "logical_date"])
     docs = docs_requested_between(requests, read_docs(spark, data_dir, LOAD_DOC_COLUMNS), start, end)
-    load_documents(spark, docs, raw_path, warehouse, loaded_at)
-    return marts.build_marts(read_raw_table(spark, raw_path), os.path.join(warehouse, "marts"), gated=gated)
+    with WriterLock(spark, warehouse):
+        load = load_documents(spark, docs, os.path.join(warehouse, RAW_TABLE), warehouse, loaded_at, initial=initial)
+        return RunResult(load, marts.build_marts(load.table, os.path.join(warehouse, "marts"), gated=gated))
+
+
+def _warehouse(spark: SparkSession, data_dir: str, warehouse: str | None, label: str) -> tuple[str, DataFrame | None]:
+    # A lasting warehouse has its own raw table; a fresh one starts from the one in the data folder.
+    if warehouse:
+        return warehouse, None
+    return new_run_folder(spark, label), read_raw_rates(spark, data_dir)
 
 
 def backfill_range_job(
-    spark: SparkSession, data_dir: str, start=None, end=None, at: dt.datetime | None = None
+    spark: SparkSession, data_dir: str, start=None, end=None, at: dt.datetime | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Backfill a range of logical dates (default: every requested date) and return the fact."""
     if start is None or end is None:
@@ -212,41 +243,56 @@ def backfill_range_job(
         start, end = start or span[0], end or span[1]
     if start and end and start > end:
         raise ValueError(f"start {start} is later than end {end}")
-    warehouse, raw_path = warehouse_with_raw(spark, data_dir, "backfill")
-    return run_range(spark, data_dir, start, end, warehouse, raw_path, as_of(spark, data_dir, at)).fact
-
+    folder, initial = _warehouse(spark, data_dir, warehouse, "backfill")
+    run = run_range(spark, data_dir, start, end, folder, as_of(spark, data_dir, at), initial)
+    rejected = run.load.rejected.count()
+    if rejected:
+        log.warning("%d documents were rejected, see %s/quarantine/documents", rejected, folder)
+    return run.build.fact
 
-def daily_run(
-    spark: SparkSession, data_dir: str, warehouse: str, raw_path: str, day, loaded_at: Column
-) -> marts.MartBuild:
-    """Load the documents requested for ``day``, rebuild and test; fail after publishing if a check fails."""
-    build = run_range(spark, data_dir, day, day, warehouse, raw_path, loaded_at)
-    if build.failed:
-        raise QualityGateError(f"checks failed: {', '.join(build.failed)}")
-    return build
 
+def daily_run_job(
+    spark: SparkSession, data_dir: str, day: dt.date | None = None, at: dt.datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """The scheduled run for one logical date (default: today); returns the fact.
 
-def daily_run_job(spark: SparkSession, data_dir: str, day=None, at: dt.datetime | None = None) -> DataFrame:
-    """The scheduled run for one logical date (default: the latest requested date); returns the fact.
-
-    A failing check fails the run only after the marts and the report are
-    published; the fact returned is the one published either way.
+    A failing check fails the run with ``QualityGateError``, after the marts and the report
+    are published.
     """
-    if day is None:
-        day = read_table(spark, data_dir, "fetch_requests", ["logical_date"]).agg(F.max("logical_date")).first()[0]
     day = day or dt.date.today()
-    warehouse, raw_path = warehouse_with_raw(spark, data_dir, "daily")
-    try:
-        return daily_run(spark, data_dir, warehouse, raw_path, day, as_of(spark, data_dir, at)).fact
-    except QualityGateError:
-        return spark.read.parquet(table_path(os.path.join(warehouse, "marts"), marts.FACT_TABLE))
+    folder, initial = _warehouse(spark, data_dir, warehouse, "daily")
+    run = run_range(spark, data_dir, day, day, folder, as_of(spark, data_dir, at), initial)
+    return marts.require_passed(run.build).fact
 
 
-def empty_marts(spark: SparkSession, warehouse: str) -> marts.MartBuild:
-    """Create an empty raw table and empty marts, for a first run that loads nothing."""
-    raw = ensure_raw_table(spark, os.path.join(warehouse, "raw_exchange_rates"))
-    return marts.build_marts(raw, os.path.join(warehouse, "marts"))
+def catch_up_runs_job(spark: SparkSession, data_dir: str, at: dt.datetime | None = None, warehouse: str | None = None) -> DataFrame:
+    """The scheduled load for every requested date that the warehouse lacks; returns the run log.
 
+    The marts are rebuilt and tested after the last run; a failing check fails the job
+    after publishing.
+    """
+    folder = warehouse or new_run_folder(spark, "catch-up")
+    requests = read_table(spark, data_dir, "fetch_requests", ["request_id", "logical_date"])
+    docs = read_docs(spark, data_dir, LOAD_DOC_COLUMNS)
+    runs = catch_up.catch_up(spark, requests, docs, folder, as_of(spark, data_dir, at), read_raw_rates(spark, data_dir))
+    raw = read_raw_table(spark, os.path.join(folder, RAW_TABLE))
+    marts.require_passed(marts.build_marts(raw, os.path.join(folder, "marts")))
+    return runs
+
+
+def refresh_marts_job(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
+    """Publish the marts of the raw table, load all deliveries, and refresh the marts; returns the fact."""
+    warehouse = new_run_folder(spark, "refresh")
+    folder, raw_path = os.path.join(warehouse, "marts"), os.path.join(warehouse, RAW_TABLE)
+    raw = read_raw_rates(spark, data_dir)
+    marts.build_marts(raw, folder, by_month=True)
+    classified = _stage_classified(spark, read_docs(spark, data_dir, LOAD_DOC_COLUMNS), warehouse)
+    deliveries = os.path.join(warehouse, "staging", "deliveries")
+    loads.replay_deliveries(classified, read_table(spark, data_dir, "rate_records", RECORD_COLUMNS)).write.parquet(deliveries)
+    delivered = spark.read.parquet(deliveries)
+    upsert_into(spark, raw_path, delivered, loads.REPLAY_ARRIVAL, as_of(spark, data_dir, at), initial=raw)
+    refresh.refresh_marts(spark, read_raw_table(spark, raw_path), delivered, folder)
+    return refresh.read_fact(spark, folder)
 
 
 # Reference SQL (DuckDB dialect) for the record-batch jobs, used by the tests.

@@ -7,6 +7,8 @@ only shuffles where it compares documents with each other.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,14 +93,11 @@ def preview_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sn.preview_snapshots(classified_docs(spark, data_dir, ["doc_id"]), 5)
 
 
-def extract_dry_run_job(spark: SparkSession, data_dir: str, request_date=None) -> DataFrame:
-    """What the documents requested for one date would load (default: the latest requested date)."""
-    docs = classified_docs(spark, data_dir, ["doc_id", "source_id", "request_date"])
-    if request_date is None:
-        request_date = (
-            read_table(spark, data_dir, "snapshot_docs", ["request_date"]).agg(F.max("request_date")).first()[0]
-        )
-    return sn.extract_dry_run(docs, request_date, 5)
+def extract_dry_run_job(spark: SparkSession, data_dir: str, request_date: dt.date | None = None) -> DataFrame:
+    """What the documents requested for one date (default: today) would load; only these are parsed."""
+    docs = read_docs(spark, data_dir, ["doc_id", "source_id", "request_date"])
+    day = request_date or dt.date.today()
+    return sn.extract_dry_run(classify(docs.where(F.col("request_date") == F.lit(day))), day, 5)
 
 
 def missing_publication_days_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ from ratemart.sources.snapshots import entries
 
 DOC_ARRIVAL = ["fetched_at", "doc_id"]
 RECORD_ARRIVAL = ["received_at", "batch_id"]
+#: One order for documents and batches together.
+REPLAY_ARRIVAL = ["_at", "_kind", "_id"]
 VALUE_LIMIT = 10**12
 
 
@@ -212,5 +214,5 @@ def replay_deliveries(classified: DataFrame, records: DataFrame) -> DataFrame:
 
 def replay_history(classified: DataFrame, records: DataFrame, loaded_at) -> DataFrame:
     """The raw table rebuilt from nothing out of every accepted document and record batch."""
-    winners = latest_arrivals(replay_deliveries(classified, records), ["_at", "_kind", "_id"])
+    winners = latest_arrivals(replay_deliveries(classified, records), REPLAY_ARRIVAL)
     return winners.select(*RATE_KEY, *VALUE_COLUMNS, loaded_at.alias("loaded_at"))

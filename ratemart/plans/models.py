@@ -9,7 +9,7 @@ single Catalyst plan and nothing is materialised between layers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemart.functions import clean_code, is_weekend, nullif_blank, trim_spaces
@@ -55,8 +55,8 @@ FACT_COLUMNS = [
 DIMENSION_COLUMNS = ["source_id", "char_code", "num_code", "currency_name", "nominal"]
 
 
-def stage_rates(raw: DataFrame) -> DataFrame:
-    """One cleaned row per raw row.
+def stage_rates(raw: DataFrame, *others: str) -> DataFrame:
+    """One cleaned row per raw row, with the columns ``others`` taken along.
 
     Codes are trimmed of spaces and upper-cased, an empty numeric code becomes
     null, ``name`` and ``value`` are renamed. No filter and no deduplication:
@@ -71,9 +71,35 @@ def stage_rates(raw: DataFrame) -> DataFrame:
         trim_spaces("name").alias("currency_name"),
         F.col("value").cast("decimal(18,6)").alias("rate"),
         F.col("loaded_at").cast("timestamp").alias("loaded_at"),
+        *others,
     )
 
 
+def one_rate_per_key(raw: DataFrame) -> DataFrame:
+    """Staged rates with one row per key: where cleaning makes codes equal, the row loaded last counts.
+
+    Rows loaded at the same moment are told apart by the code as stored.
+    """
+    stored_code = raw.select("*", F.col("char_code").alias("_stored_code"))
+    staged = stage_rates(stored_code, "_stored_code")
+    others = [c for c in STAGED_COLUMNS if c not in RATE_KEY]
+    latest = staged.groupBy(*RATE_KEY).agg(F.max_by(F.struct(*others), F.struct("loaded_at", "_stored_code")).alias("_row"))
+    return latest.select(*RATE_KEY, *[F.col("_row")[c].alias(c) for c in others])
+
+
+def settled_changes(staged: DataFrame) -> DataFrame:
+    """Rates with ``pct_change`` and two marks on keys that occur more than once after staging.
+
+    ``repeated`` marks the rows of such a key, ``after_repeat`` the next observation of its
+    series. Which of the rows counts as the earlier one is open there, and so is the change.
+    """
+    series = Window.partitionBy(*SERIES_KEY).orderBy("rate_date", "rate")
+    same = [F.coalesce(step("rate_date").over(series) == F.col("rate_date"), F.lit(False)) for step in (F.lag, F.lead)]
+    marked = staged.select(*RATE_KEY, "rate").withColumn("repeated", same[0] | same[1])
+    marked = marked.withColumn("after_repeat", F.coalesce(F.lag("repeated").over(series), F.lit(False)))
+    return with_change_metrics(marked, SERIES_KEY, "rate_date", "rate")
+
+
 def enrich_rates(staged: DataFrame) -> DataFrame:
     """Staged rates with previous rate, exact change, percentage change and weekend flag.
 

@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 
 from ratemart.functions import unscaled, with_ratio_half_up
 from ratemart.functions.columns import days_between_weekdays
-from ratemart.plans.models import SERIES_KEY
+from ratemart.operators.correlation import pairwise_correlation
+from ratemart.plans.models import RATE_KEY, SERIES_KEY, settled_changes
 
 _ORDER = "rate_date"
+#: True where ``pct_change`` is not null. Said by its inputs, as Spark would otherwise write
+#: out the whole exact division in the filter.
+HAS_CHANGE = "daily_delta is not null and prev_rate <> 0"
 
 
 def _series_window():
@@ -29,11 +33,12 @@ def _series_window():
     return Window.partitionBy(*SERIES_KEY).orderBy(_ORDER, "rate")
 
 
-def series_gaps(staged: DataFrame, sources: DataFrame) -> DataFrame:
+def series_gaps(staged: DataFrame, sources: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     """Consecutive observations with at least one publishing day skipped between them.
 
     Publishing days are every day for sources that publish on weekends, else
     Monday to Friday; a source missing from ``sources`` counts as weekdays only.
+    With ``holidays`` (``source_id``, ``holiday``) those days are left out too.
     Only pairs more than one day apart are joined with the source table.
     """
     w = _series_window()
@@ -47,6 +52,12 @@ def series_gaps(staged: DataFrame, sources: DataFrame) -> DataFrame:
         F.coalesce(F.col("_weekends"), F.lit(False)),
         (F.datediff(_ORDER, "prev_date") - 1).cast("int"),
     ).otherwise(days_between_weekdays("prev_date", _ORDER))
+    if holidays is not None:
+        # At most one entry per calendar day and source.
+        closed = holidays.groupBy("source_id").agg(F.collect_set("holiday").alias("_closed"))
+        flags = flags.join(closed, "source_id", "full")
+        between = F.filter("_closed", lambda day: (day > F.col("prev_date")) & (day < F.col(_ORDER)))
+        missing = missing - F.when(F.col("_closed").isNull(), 0).otherwise(F.size(between))
     return (
         pairs.join(flags, "source_id", "left")
         .select(*SERIES_KEY, "prev_date", _ORDER, missing.alias("missing_days"))
@@ -147,7 +158,7 @@ def largest_daily_moves(fact: DataFrame, top: int = 10) -> DataFrame:
     """
     w = Window.partitionBy(_ORDER).orderBy(F.abs(F.col("pct_change")).desc())
     return (
-        fact.where(F.col("pct_change").isNotNull())
+        fact.where(HAS_CHANGE)
         .select(_ORDER, *SERIES_KEY, "pct_change")
         .withColumn("rank", F.rank().over(w))
         .where(F.col("rank") <= top)
@@ -248,6 +259,21 @@ def rolling_volatility(fact: DataFrame, window_obs: int = 20) -> DataFrame:
     )
 
 
+def change_correlation(staged: DataFrame, least_shared: int = 30) -> DataFrame:
+    """Correlation of daily percentage changes between all pairs of codes of a source.
+
+    Dates on which a staged key of the source repeats are left out for all its pairs, and
+    the next observation of the repeated code for the pairs of that code.
+    """
+    changes = settled_changes(staged).where(HAS_CHANGE).where("not after_repeat")
+    repeated = staged.groupBy(*RATE_KEY).count().where("count > 1").select("source_id", _ORDER).distinct()
+    usable = changes.join(repeated, ["source_id", _ORDER], "left_anti")
+    pairs = pairwise_correlation(usable, ["source_id"], "char_code", _ORDER, "pct_change", F.year(_ORDER), least_shared)
+    return pairs.select(
+        "source_id", F.col("item_a").alias("code_a"), F.col("item_b").alias("code_b"), F.col("n_shared").alias("n_dates"), "correlation"
+    )
+
+
 def approx_change_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per source, approximate 1st, 50th and 99th percentiles of ``pct_change``, with the exact count.
 
@@ -256,7 +282,7 @@ def approx_change_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame
     """
     q = F.percentile_approx("pct_change", [0.01, 0.5, 0.99], accuracy)
     return (
-        fact.where(F.col("pct_change").isNotNull())
+        fact.where(HAS_CHANGE)
         .groupBy("source_id")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select(
@@ -274,3 +300,26 @@ def approx_distinct_series(staged: DataFrame, rsd: float = 0.005) -> DataFrame:
     return staged.groupBy(_ORDER).agg(
         F.approx_count_distinct(F.struct(*SERIES_KEY), rsd).cast("bigint").alias("n_series")
     )
+
+
+def distribution_drift(changes: DataFrame) -> DataFrame:
+    """How far each month's percentage changes of a source are spread differently from the month before.
+
+    ``changes`` has ``source_id``, ``rate_date`` and ``pct_change``. ``distance`` is the
+    greatest gap between the shares of changes up to any value (the Kolmogorov-Smirnov
+    statistic); the month before is the latest earlier one with changes. Equal values are
+    counted before anything is sorted, and a task sorts two months of one source at most.
+    """
+    counted = changes.groupBy("source_id", F.trunc("rate_date", "month").alias("month"), "pct_change").agg(F.count("*").alias("n"))
+    months = counted.groupBy("source_id", "month").agg(F.sum("n").alias("n_changes"))
+    by_month = Window.partitionBy("source_id").orderBy("month")
+    pairs = months.select(
+        "*", F.lag("month").over(by_month).alias("prev_month"), F.lag("n_changes").over(by_month).alias("n_prev")
+    ).where("prev_month is not null")
+    now = counted.join(pairs, ["source_id", "month"]).withColumn("_now", F.col("n"))
+    before = counted.withColumnRenamed("month", "prev_month").join(pairs, ["source_id", "prev_month"]).withColumn("_before", F.col("n"))
+    key = ["source_id", "month", "prev_month", "n_changes", "n_prev"]
+    both = now.unionByName(before, allowMissingColumns=True).groupBy(*key, "pct_change").agg(F.sum("_now").alias("_now"), F.sum("_before").alias("_before"))
+    up_to = Window.partitionBy("source_id", "month").orderBy("pct_change")
+    share = [F.coalesce(F.sum(c).over(up_to), F.lit(0)) / F.col(n) for c, n in (("_now", "n_changes"), ("_before", "n_prev"))]
+    return both.withColumn("_gap", F.abs(share[0] - share[1])).groupBy(*key).agg(F.max("_gap").alias("distance"))

@@ -166,9 +166,11 @@ def extract_dry_run(classified: DataFrame, request_date, n: int = 5) -> DataFram
     )
 
 
-def missing_publication_days(sources: DataFrame, classified: DataFrame) -> DataFrame:
+def missing_publication_days(sources: DataFrame, classified: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     """Publishing days of each XML source's requested span that no loaded document carries.
 
+    With ``holidays`` (``source_id``, ``holiday``) those days do not count as missing.
+
     The span of each source comes from one small aggregate; its days are
     generated with ``sequence`` (one row per source and day), then the loaded
     dates are removed with an anti join and the request counts attached with
@@ -189,6 +191,8 @@ def missing_publication_days(sources: DataFrame, classified: DataFrame) -> DataF
     counts = requested.groupBy("source_id", F.col("request_date").alias("rate_date")).agg(
         F.count(F.lit(1)).alias("n_requests")
     )
+    if holidays is not None:
+        days = days.join(holidays.select("source_id", F.col("holiday").alias("rate_date")), ["source_id", "rate_date"], "left_anti")
     return (
         days.join(carried, ["source_id", "rate_date"], "left_anti")
         .join(counts, ["source_id", "rate_date"], "left")

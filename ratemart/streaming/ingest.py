@@ -29,6 +29,7 @@ from ratemart.jobs.loads import load_documents, load_records
 from ratemart.plans import loads
 from ratemart.plans import marts as mart_plans
 from ratemart.plans import snapshots as sn
+from ratemart.sources.commits import table_exists
 from ratemart.sources.raw_table import ensure_raw_table, load_time, read_raw_table
 from ratemart.sources.snapshots import classify
 
@@ -99,7 +100,7 @@ def ingest_record_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = batch
-        if _exists(spark, applied_path):
+        if table_exists(spark, applied_path):
             seen = spark.read.parquet(applied_path).select("batch_id")
             fresh = batch.join(seen, "batch_id", "left_anti")
         load_records(spark, fresh, raw_path, warehouse, load_time(_now()))
@@ -147,9 +148,3 @@ def file_status(classified: DataFrame) -> DataFrame:
         F.when(loaded, F.size("kept")).otherwise(F.lit(0)).cast("bigint").alias("n_rates"),
         status.alias("status"),
     )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratemart.jobs import loads as load_jobs
 from ratemart.operators.series import with_change_metrics
 from ratemart.plans import loads
-from ratemart.sources import raw_table
+from ratemart.sources import commits
 from ratemart.sources.raw_table import ensure_raw_table, load_time, read_raw_table, upsert_into
 from ratemart.sources.tables import new_run_folder
 from ratemart.streaming.ingest import DOC_SCHEMA, stream_load_status
@@ -103,16 +103,16 @@ def test_stopped_load_is_finished_by_the_next(spark, monkeypatch, grain):
     seed = spark.createDataFrame([(*r[:6], None, r[7]) for r in rows], RATE_SCHEMA).withColumn("value", F.lit(10).cast("decimal(18,6)"))
     ensure_raw_table(spark, path, seed, grain)
     new = seed.where("rate_date = '2024-02-06' and char_code = 'USD'").drop("loaded_at").withColumns({"value": F.lit(11).cast("decimal(18,6)"), "received_at": F.lit(AT), "batch_id": F.lit(1).cast("bigint")})
-    write = raw_table._write_partitions
+    write = commits._write
 
-    def stop(df, target, mode, *rest):
-        if mode == "overwrite":
+    def stop(rows, target, partition):
+        if target == path:
             gone = next(d for d in os.listdir(path) if "=2024-02" in d)
             shutil.rmtree(os.path.join(path, gone))
             raise InterruptedError
-        write(df, target, mode, *rest)
+        write(rows, target, partition)
 
-    monkeypatch.setattr(raw_table, "_write_partitions", stop)
+    monkeypatch.setattr(commits, "_write", stop)
     with pytest.raises(InterruptedError):
         upsert_into(spark, path, new, loads.RECORD_ARRIVAL, load_time(AT), grain)
     monkeypatch.undo()
@@ -120,6 +120,15 @@ def test_stopped_load_is_finished_by_the_next(spark, monkeypatch, grain):
     assert table == {(days[0], "USD"): 10, (days[0], "EUR"): 10, (days[1], "USD"): 11, (days[1], "EUR"): 10}
 
 
+def test_stopped_first_write_is_made_again(spark):
+    # What a stopped write leaves behind: a folder with some files, but no mark of success.
+    path = os.path.join(new_run_folder(spark, "first"), "raw")
+    os.makedirs(os.path.join(path.removeprefix("file:"), "_temporary", "0"))
+    seed = spark.createDataFrame([(1, dt.date(2024, 1, 5), "USD", None, 1, None, None, AT)], RATE_SCHEMA).withColumn("value", F.lit(10).cast("decimal(18,6)"))
+    assert ensure_raw_table(spark, path, seed).count() == 1
+    assert ensure_raw_table(spark, path, seed.limit(0)).count() == 1
+
+
 def test_stream_takes_files_of_any_age(spark, tmp_path):
     # Made-up documents without a body; the second file lands later but was written a month before the first.
     landing, out = str(tmp_path / "landing"), str(tmp_path / "status")
