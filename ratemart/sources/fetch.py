@@ -1,13 +1,14 @@
 """Fetching snapshot documents from the publishing feeds.
 
-One request per source and logical date: the feed address with
-``get_xml=1`` and ``date=`` the logical date written in the source's own date
-pattern. Requests are spread over ``concurrency`` tasks, each fetching its
+One fetch per source and logical date, however often the date was requested: the
+feed address with ``get_xml=1`` and ``date=`` the logical date written in the source's
+own date pattern. Fetches are spread over ``concurrency`` tasks, each doing its
 share with a transport: a callable ``(url, timeout) -> (http_status, body,
-error)``. The default transport speaks HTTP; ``FolderTransport`` serves a
-mirror folder of previously landed bodies, which is how recovery and tests run
-without a network. Bodies are written to the landing table before anything
-parses them, so a recomputed task never refetches a parsed document.
+error)`` whose body is bytes. The default transport speaks HTTP; ``FolderTransport``
+serves a mirror folder of previously landed bodies, which is how recovery and tests run
+without a network. Bodies stay as they came, in the encoding that their XML declares,
+and are to be written to a landing table before anything parses them, so a recomputed
+task never refetches a parsed document.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ Transport = Callable[[str, float], tuple]
 
 FETCHED_SCHEMA = (
     "request_id bigint, source_id bigint, request_date date, url string, fetched_at timestamp, "
-    "http_status int, fetch_error string, body string"
+    "http_status int, fetch_error string, body binary"
 )
 
 
@@ -35,7 +36,7 @@ def http_transport(url: str, timeout: float) -> tuple:
     """GET ``url``; a transport or HTTP error is reported, not raised."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace"), None
+            return resp.status, resp.read(), None
     except urllib.error.HTTPError as e:
         return e.code, None, f"HTTP {e.code}: {e.reason}"
     except (urllib.error.URLError, TimeoutError, OSError) as e:
@@ -57,7 +58,7 @@ class FolderTransport:
         path = os.path.join(self.root, mirror_name(url))
         if not os.path.exists(path):
             return 404, None, "HTTP 404: Not Found"
-        with open(path, encoding="utf-8") as fh:
+        with open(path, "rb") as fh:
             return 200, fh.read(), None
 
 
@@ -78,15 +79,16 @@ def fetch_snapshots(
     timeout: float = 30.0,
     retries: int = 2,
 ) -> DataFrame:
-    """Fetch one document per request row; returns one landed row per request.
+    """Fetch one document per source and logical date of ``requests``; returns a row for each.
 
-    ``requests`` needs ``request_id, source_id, logical_date``; ``sources``
-    gives ``feed_url`` and ``date_pattern``. A failed attempt is retried
-    ``retries`` times; the last outcome is kept. A request whose source has
-    no feed address is landed with an error and no body.
+    ``requests`` needs ``request_id, source_id, logical_date``; the first request of a date
+    gives the row its id. ``sources`` gives ``feed_url`` and ``date_pattern``. A failed
+    attempt is retried ``retries`` times; the last outcome is kept. A source without a feed
+    address gets an error and no body.
     """
     feeds = sources.select("source_id", "feed_url", "date_pattern")
-    todo = requests.select("request_id", "source_id", "logical_date").join(feeds, "source_id", "left").select(
+    dates = requests.groupBy("source_id", "logical_date").agg(F.min("request_id").alias("request_id"))
+    todo = dates.join(feeds, "source_id", "left").select(
         "request_id",
         "source_id",
         F.col("logical_date").alias("request_date"),

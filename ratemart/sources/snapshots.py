@@ -56,14 +56,14 @@ def _first_text(entry: ET.Element, tag: str) -> str:
     return (entry.findtext(tag) or "").strip()
 
 
-def _read_one(body):
+def _read_one(body: str | bytes | None):
     if body is None:
         return {"kind": "no_body", "date_text": None, "entries": []}
     if not body.strip():
         return {"kind": "blank", "date_text": None, "entries": []}
     try:
         root = ET.fromstring(body)
-    except ET.ParseError:
+    except (ET.ParseError, LookupError, ValueError):  # also an encoding nobody knows
         return {"kind": "malformed", "date_text": None, "entries": []}
     entries = [
         {"pos": pos, **{f: _first_text(child, _TAGS[f]) for f in ENTRY_FIELDS}}
