@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemart.llm.common import WORD_BYTES, mixed, slices, small_side, stored, utf8, word_codes
-from ratemart.llm.linking import Near, linked_groups
+from ratemart.llm.linking import Near, linked_groups, with_texts
 
 #: ``WORD_BYTES`` with all digits alike.
 LINE_BYTES = bytes(0x30 if 0x30 <= b <= 0x39 else b for b in WORD_BYTES)
@@ -48,7 +49,11 @@ def line_text(words: list[bytes]) -> str:
 
 
 def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """A row of ``WORDS`` 64-bit parts of the SimHash for each line; no line is empty."""
+    """A row of ``WORDS`` 64-bit parts of the SimHash for each line; no line is empty.
+
+    Each different word has one vote, so that long lines are not alike for their frequent words.
+    """
+    lines = [list(set(x)) for x in lines]
     sizes = np.array([len(x) for x in lines])
     code = word_codes([w for x in lines for w in x]) + np.uint64(1)
     # Eight votes are counted at once, each in a byte of its own, so at most 255 words at a time.
@@ -79,9 +84,47 @@ def near_lines(similarity: float) -> Near:
     return near
 
 
-def edits_allowed(similarity: float) -> str:
-    """SQL for the largest edit distance at which the texts ``x`` and ``y`` are still similar."""
-    return f"cast(greatest(length(x), length(y)) * {round(1 - similarity, 9)} as int)"
+def edit_distance(x: str, y: str) -> int:
+    """Levenshtein distance, with a column of the edit matrix as the bits of two numbers (Myers, 1999)."""
+    if not x:
+        return len(y)
+    where: dict[str, int] = {}
+    for i, letter in enumerate(x):
+        where[letter] = where.get(letter, 0) | 1 << i
+    every, last, distance = (1 << len(x)) - 1, 1 << len(x) - 1, len(x)
+    up, down = every, 0
+    for letter in y:
+        equal = where.get(letter, 0)
+        diagonal = (((equal & up) + up) ^ up) | equal
+        more, less = down | (every & ~(diagonal | up)), up & diagonal
+        distance += bool(more & last) - bool(less & last)
+        more, less, equal = more << 1 | 1, less << 1, equal | down
+        up, down = (less | ~(equal | more)) & every, more & equal & every
+    return distance
+
+
+def similar_lines(x: str, y: str, similarity: float) -> bool:
+    """True if few enough edits turn one line into the other."""
+    allowed = int(max(len(x), len(y)) * round(1 - similarity, 9) + 1e-9)
+    if abs(len(x) - len(y)) > allowed:
+        return False
+    a, b = x.split(" "), y.split(" ")
+    # Replacing words where they stand takes at least as many edits, and is quickly counted.
+    if len(a) == len(b) and sum(max(len(v), len(w)) for v, w in zip(a, b, strict=True) if v != w) <= allowed:
+        return True
+    same = len(commonprefix([x, y]))
+    return edit_distance(x[same:], y[same:]) <= allowed
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose lines are similar."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([similar_lines(x, y, similarity) for x, y in both], pa.bool_()))
+
+    return with_texts(pairs, texts).mapInArrow(verify, "a bigint, b bigint")
 
 
 def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
@@ -119,13 +162,9 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
         wanted = small_side(stored(wanted.groupBy("row_key").agg(F.collect_list("line").alias("wanted")), "wanted"))
         return docs.select("row_key", "text").join(wanted, "row_key").select("text", "wanted").mapInArrow(pick, "line bigint, words string").dropDuplicates(["line"])
 
-    allowed = edits_allowed(similarity)
-    # Most candidates differ little, which a narrow band of the edit matrix already shows.
-    narrow = "cast(least(length(x), length(y)) / 50 as int)"
-    alike = f"abs(length(x) - length(y)) <= {allowed} and (levenshtein(x, y, {narrow}) >= 0 or levenshtein(x, y, {allowed}) >= 0)"
     blocks = F.array(*[F.shiftrightunsigned(c, 16 * k).bitwiseAND(F.lit(0xFFFF)) + F.lit((4 * n + k) << 16) for n, c in enumerate(HASHES) for k in range(4)])
     nodes = distinct.select(F.col("line").alias("node"), blocks.alias("buckets"), "length", *HASHES)
-    groups = linked_groups(nodes, texts_of, lambda both: both.where(F.expr(alike)).select("a", "b"), near_lines(similarity)).withColumnRenamed("node", "line")
+    groups = linked_groups(nodes, texts_of, lambda pairs, texts: similar_pairs(pairs, texts, similarity), near_lines(similarity)).withColumnRenamed("node", "line")
     repeated = distinct.join(groups, "line", "left").where("n > 1 or root is not null").select("line", "first", F.coalesce("root", "line").alias("root"))
     kept = stored(repeated.join(repeated.groupBy("root").agg(F.min("first").alias("kept")), "root").select("line", "kept"), "kept_lines")
     dropped = lines.join(kept, "line").where(~((F.col("row_key") == F.col("kept.row_key")) & (F.col("number") == F.col("kept.number"))))
