@@ -67,6 +67,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 <
             yield batch.slice(a, b - a)
 
 
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches, which are in order of ``task`` and ``part``, where either changes; ``part`` is 0 or 1."""
+    for batch in batches:
+        keys = batch.column("task").to_numpy() * 2 + batch.column("part").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def fold(id_column: str, folds: int) -> Column:
     """Fold of a row: crc32 of its id as text, modulo ``folds``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % folds

@@ -29,7 +29,8 @@ def bucket_pairs(bucket: np.ndarray, root: np.ndarray, most: int, near: Callable
 
     ``bucket`` is in order. A pair is missing only if its first place has ``most`` later
     partners and its second one ``most`` earlier ones, so every place that has a partner
-    is in a pair. ``near(i, j)`` tells which pairs count at all.
+    is in a pair. Where a bucket has a largest group, pairs are only looked for on behalf of
+    the others: every pair has one of them. ``near(i, j)`` tells which pairs count at all.
     """
     size = len(bucket)
     starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if size else np.zeros(0, np.int64)
@@ -37,6 +38,8 @@ def bucket_pairs(bucket: np.ndarray, root: np.ndarray, most: int, near: Callable
     end = np.append(starts[1:], size)[number]
     later, earlier = np.zeros(size, np.int64), np.zeros(size, np.int64)
     places = np.arange(size)
+    settled = in_largest_group(number, root)
+    later[settled] = earlier[settled] = most
     several = np.minimum.reduceat(root, starts) != np.maximum.reduceat(root, starts) if size else np.zeros(0, bool)
     at, step, out = places[several[number]], 0, [np.zeros((2, 0), np.int64)]
     while True:
@@ -55,7 +58,25 @@ def bucket_pairs(bucket: np.ndarray, root: np.ndarray, most: int, near: Callable
         earlier[i + step] += 1
         out.append(np.stack([i, i + step]))
     first, second = np.concatenate(out, axis=1)
-    return first, second, bool((later >= most).any() and (earlier >= most).any())
+    full = (later >= most) & ~settled, (earlier >= most) & ~settled
+    more = (full[0] | full[1]).any() if settled.any() else full[0].any() and full[1].any()
+    return first, second, bool(more)
+
+
+def in_largest_group(bucket: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Marks the places whose root is the most frequent one of their bucket, if it is there more than once."""
+    out = np.zeros(len(root), bool)
+    if len(root):
+        order = np.lexsort((root, bucket))
+        new = np.append(True, (np.diff(bucket[order]) != 0) | (np.diff(root[order]) != 0))
+        starts = np.flatnonzero(new)
+        counts = np.diff(np.append(starts, len(root)))
+        by_bucket = np.lexsort((counts, bucket[order[starts]]))
+        last = np.append(np.diff(bucket[order[starts]][by_bucket]) != 0, True)
+        largest = np.zeros(len(starts), bool)
+        largest[by_bucket[last]] = True
+        out[order] = np.repeat(largest & (counts > 1), counts)
+    return out
 
 
 def candidate_pairs(nodes: DataFrame, most: int, near: Near | None) -> DataFrame:
@@ -88,12 +109,17 @@ def candidate_pairs(nodes: DataFrame, most: int, near: Near | None) -> DataFrame
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def linked_groups(nodes: DataFrame, texts_of: Callable[[DataFrame], DataFrame], alike: Callable[[DataFrame], DataFrame], near: Near | None = None) -> DataFrame:
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` with their texts ``x`` and ``y``."""
+    return pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
+
+
+def linked_groups(nodes: DataFrame, texts_of: Callable[[DataFrame], DataFrame], alike: Callable[[DataFrame, DataFrame], DataFrame], near: Near | None = None) -> DataFrame:
     """``(node, root)`` for every node that a chain of similar texts links to another.
 
     ``nodes`` has ``node``, an array ``buckets`` and what ``near`` reads. ``texts_of``
-    gives ``(node, text)`` for a table of nodes, and ``alike`` keeps the links ``(a, b)``
-    among pairs ``(a, b, x, y)`` whose texts ``x`` and ``y`` are similar.
+    gives ``(node, text)`` for a table of nodes, and ``alike`` keeps the links among pairs
+    ``(a, b)``, given with such a table: those whose texts are similar.
     """
     rows, most = nodes.withColumn("root", F.xxhash64("node")), 1
     texts = tested = links = None
@@ -107,8 +133,7 @@ def linked_groups(nodes: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
             nodes = stored(nodes.join(met, "node", "left_semi"), "nodes") if more else nodes
         else:
             pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-        new = stored(alike(both.select("a", "b", "x", "y")), "links")
+        new = stored(alike(pairs.select("a", "b"), texts), "links")
         if links is None or new.head(1):
             links = links.unionByName(new) if links else new
             groups = stored(connected_groups(links), "groups")

@@ -11,17 +11,20 @@ registers are candidates, and their exact similarity decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemart.llm.common import mixed, shingle_codes, slices, small_side, stored, words_of
-from ratemart.llm.linking import linked_groups
+from ratemart.llm.common import mixed, runs, shingle_codes, slices, small_side, stored, words_of
+from ratemart.llm.linking import Near, linked_groups
 
 WORDS = 5
+#: Characters of the texts that a task compares with as many others, about.
+BLOCK_CHARACTERS = 1 << 20
+#: 64-bit parts of a sketch that holds one bit of every register.
+SKETCH = [f"sketch{k}" for k in range(4)]
 
 
 def weighted_shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -29,12 +32,6 @@ def weighted_shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(shingle_codes(words_of(text), WORDS), return_counts=True)
 
 
-@lru_cache(maxsize=64)
-def known_shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """``weighted_shingles``, kept for texts that are compared with many others in a row."""
-    return weighted_shingles(text)
-
-
 def signatures(sets: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.ndarray:
     """A row of registers per set; a set without elements leaves them all at the largest value."""
     doc = np.repeat(np.arange(len(sets)), [len(k) for k, _ in sets])
@@ -49,8 +46,10 @@ def signatures(sets: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.
         # The arrival time leads, so the smallest value is the earliest point; the run's code follows.
         point = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32) | key & np.uint64(0xFFFFFFFF)
         np.minimum.at(table.reshape(-1), place, point)
-        last = (table.max(axis=1) >> np.uint64(32)).astype(np.uint32).view(np.float32)
-        live = ~(time > last[doc])
+        # ``doc`` is in order; only sets that still have points are looked at again.
+        new = np.append(True, doc[1:] != doc[:-1])
+        last = (table[doc[new]].max(axis=1) >> np.uint64(32)).astype(np.uint32).view(np.float32)
+        live = ~(time > last[np.cumsum(new) - 1])
         doc, key, rate, time, state = doc[live], key[live], rate[live], time[live], state[live]
     return table
 
@@ -68,7 +67,71 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return float(np.sum(1 / ((only_a + sum_x[upto]) / x + (only_b + sum_y[-1] - sum_y[upto]) / y)))
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
+def similarities(one: tuple[np.ndarray, np.ndarray], others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """``probability_jaccard`` of a set with each of several others."""
+    if any(w.max(initial=1) > 1 for _, w in [one, *others]):
+        return np.array([probability_jaccard(one, other) for other in others])
+    sizes = np.array([len(k) for k, _ in others])
+    keys = np.concatenate([k for k, _ in others])
+    found = np.append(one[0], ~np.uint64(0))[np.searchsorted(one[0], keys)] == keys
+    shared = np.diff(np.append(0, np.cumsum(found))[np.append(0, np.cumsum(sizes))])
+    return shared / np.maximum(sizes + len(one[0]) - shared, 1)
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose texts are at least ``similarity`` alike.
+
+    Texts are dealt into blocks by their key, and a task compares two blocks. So a text goes
+    to a task once, however many partners it has there.
+    """
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_CHARACTERS
+
+    def block(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks))
+
+    dealt = pairs.withColumn("task", block("a") * blocks + block("b")).withColumn("part", F.lit(1))
+    needed = dealt.select("task", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.toDF("node", "text"), "node")
+    rows = needed.select("task", F.col("node").alias("a"), F.lit(0).alias("part"), "text").unionByName(dealt, allowMissingColumns=True)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, sets = None, {}
+        for batch in runs(batches):
+            if batch.column("task")[0].as_py() != task:
+                task, sets = batch.column("task")[0].as_py(), {}
+            names = batch.column("a").to_pylist()
+            if batch.column("part")[0].as_py() == 0:
+                sets.update((n, weighted_shingles(t)) for n, t in zip(names, batch.column("text").to_pylist(), strict=True))
+                continue
+            partners = batch.column("b").to_pylist()
+            cuts = [0, *(i for i in range(1, len(names)) if names[i] != names[i - 1]), len(names)]
+            alike = [similarities(sets[names[i]], [sets[p] for p in partners[i:j]]) for i, j in zip(cuts, cuts[1:], strict=False)]
+            yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(alike) >= similarity))
+
+    ordered = rows.select("task", "part", "a", "b", "text").repartition("task").sortWithinPartitions("task", "part", "a")
+    return ordered.mapInArrow(verify, "a binary, b binary")
+
+
+def may_be_near(similarity: float, registers: int) -> Near:
+    """Tells by their sketches which pairs may be ``similarity`` alike.
+
+    Two bits are equal if the registers are, and half of the time otherwise. A pair is put
+    aside only if its bits differ in four standard deviations more than expected at that
+    similarity, about one such pair in 30,000.
+    """
+    differ = (1 - similarity) / 2
+    most = registers * differ + 4 * (registers * differ * (1 - differ)) ** 0.5
+
+    def near(values: dict[str, np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        apart = np.zeros(len(i), np.int64)
+        for c in SKETCH:
+            apart += np.bitwise_count((values[c][i] ^ values[c][j]).view(np.uint64))
+        return apart <= most
+
+    return near
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int = 32, rows: int = 8) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key`` (MD5 of the text), ``root`` and ``class_id``.
 
     Documents belong together if a chain of pairs, each at least ``similarity``
@@ -90,10 +153,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int =
                 code = mixed(code + runs[:, :, k] + np.uint64(0x9E3779B97F4A7C15))
             empty = table[:, 0] == ~np.uint64(0)
             keys = pa.array([[] if e else c for e, c in zip(empty, code.view(np.int64).tolist(), strict=True)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), keys], ["doc_id", "text_key", "bands"])
+            sketch = np.packbits(table.astype(np.uint8) & np.uint8(1), axis=1).view(np.int64)
+            columns = [part.column("doc_id"), part.column("text_key"), keys, *(pa.array(c) for c in sketch.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "bands", *SKETCH])
 
-    signed = stored(docs.mapInArrow(sign, "doc_id bigint, text_key binary, bands array<bigint>"), "signatures")
-    texts = signed.groupBy("text_key").agg(F.any_value("bands").alias("bands"))
+    sketches = "".join(f", {c} bigint" for c in SKETCH)
+    signed = stored(docs.mapInArrow(sign, f"doc_id bigint, text_key binary, bands array<bigint>{sketches}"), "signatures")
+    texts = signed.groupBy("text_key").agg(*[F.any_value(c).alias(c) for c in ("bands", *SKETCH)])
 
     def texts_of(met: DataFrame) -> DataFrame:
         needed = met.withColumnRenamed("node", "text_key").join(signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")), "text_key")
@@ -101,14 +167,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, bands: int =
         same = (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))
         return docs.alias("d").join(needed.alias("n"), same, "left_semi").dropDuplicates(["text_key", "doc_id"]).select("text_key", "text")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(iter([batch]), "x"):
-                alike = [probability_jaccard(known_shingles(x), known_shingles(y)) >= similarity for x, y in zip(part.column("x").to_pylist(), part.column("y").to_pylist(), strict=True)]
-                yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    nodes = texts.select(F.col("text_key").alias("node"), F.col("bands").alias("buckets"))
-    groups = linked_groups(nodes, texts_of, lambda both: both.mapInArrow(verify, "a binary, b binary")).withColumnRenamed("node", "text_key")
+    nodes = texts.select(F.col("text_key").alias("node"), F.col("bands").alias("buckets"), *SKETCH)
+    groups = linked_groups(nodes, texts_of, lambda pairs, found: similar_pairs(pairs, found, similarity), may_be_near(similarity, bands * rows)).withColumnRenamed("node", "text_key")
     texts = signed.groupBy("text_key").agg(F.min("doc_id").alias("least")).join(groups, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     classes = texts.join(texts.groupBy("root").agg(F.min("least").alias("class_id")), "root").select("text_key", "root", "class_id")
     return signed.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "text_key", "root", "class_id")

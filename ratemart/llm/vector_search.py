@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemart.llm.common import runs
+
 #: Values of the queries that one task holds, and of the candidates it streams, about.
 BLOCK_VALUES, SHARD_VALUES = 1 << 24, 1 << 27
 #: Tasks that the search is dealt into, at least.
@@ -49,16 +51,6 @@ def code_matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
     return batch.column("codes").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
 
 
-def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches where the task or the part of it changes."""
-    for batch in batches:
-        keys = batch.column("task").to_numpy() * 2 + batch.column("part").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            if b > a:
-                yield batch.slice(a, b - a)
-
-
 class BestLists:
     """The ``k`` best candidates of a block of queries, over tiles in ascending order of id."""
 

@@ -25,9 +25,10 @@ from ratemart.llm import (
     tokenization,
     toxicity,
 )
+from ratemart.llm.common import mixed, word_codes
 from ratemart.llm.components import connected_groups
 from ratemart.llm.fm_index import FmIndex
-from ratemart.llm.linking import bucket_pairs, linked_groups
+from ratemart.llm.linking import bucket_pairs, linked_groups, with_texts
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -158,7 +159,7 @@ def test_near_duplicates_share_a_class(docs, empty):
 def test_every_link_in_a_bucket_is_found(spark):
     # All meet in one bucket, but only numbers with equal remainders are alike.
     nodes = spark.createDataFrame([(i, [7]) for i in range(60)], "node bigint, buckets array<bigint>")
-    groups = linked_groups(nodes, lambda met: met.selectExpr("node", "node % 20 as text"), lambda both: both.where("x = y").select("a", "b"))
+    groups = linked_groups(nodes, lambda met: met.selectExpr("node", "node % 20 as text"), lambda pairs, texts: with_texts(pairs, texts).where("x = y").select("a", "b"))
     assert {r.node: r.root for r in groups.collect()} == {i: i % 20 for i in range(60)}
 
 
@@ -204,9 +205,13 @@ def test_lines_with_a_replaced_word_meet():
     assert met > 90
 
 
-def test_long_lines_count_every_word():
-    words = [b"a"] * 300 + [b"b"] * 299
-    assert (line_duplicates.simhashes([words, [b"a"], [b"b"] * 700])[[0, 2]] == line_duplicates.simhashes([[b"a"], [b"b"]])).all()
+def test_long_lines_count_every_word_once():
+    words = [b"w%d" % i for i in range(700)]
+    code = word_codes(words) + np.uint64(1)
+    hashes = line_duplicates.simhashes([words * 2 + words[:9], [b"a"]])
+    for k in range(line_duplicates.WORDS):
+        bits = np.unpackbits(mixed(code + np.uint64(k << 32)).view(np.uint8).reshape(-1, 8), axis=1)
+        assert (np.packbits(2 * bits.sum(axis=0) > len(words)).view(np.uint64) == hashes[0, k]).all()
 
 
 def test_lines_of_other_lengths_are_not_near():
@@ -214,9 +219,23 @@ def test_lines_of_other_lengths_are_not_near():
     assert line_duplicates.near_lines(0.8)(values, np.array([0, 0]), np.array([1, 2])).tolist() == [False, True]
 
 
-def test_one_edit_in_five_letters_is_similar_enough(spark):
-    allowed = line_duplicates.edits_allowed(0.8)
-    assert spark.sql("select 'abcde' as x, 'abcdx' as y").selectExpr(allowed).first()[0] == 1
+def test_one_edit_in_five_letters_is_similar_enough():
+    assert line_duplicates.similar_lines("abcde", "abcdx", 0.8)
+    assert not line_duplicates.similar_lines("abcd", "abcx", 0.8)
+
+
+def test_edit_distance_equals_the_plain_matrix():
+    dice = random.Random(2)
+    for _ in range(500):
+        x, y = ("".join(dice.choice("ab é日") for _ in range(dice.randint(0, 9))) for _ in range(2))
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            last, row = row, [i]
+            for j, b in enumerate(y, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
+        assert line_duplicates.edit_distance(x, y) == row[-1]
+        for similarity in (0.5, 0.8):
+            assert line_duplicates.similar_lines(x, y, similarity) == (row[-1] <= int(max(len(x), len(y)) * (1 - similarity) + 1e-6))
 
 
 def test_repeated_passages_match_a_plain_search(docs, empty):
