@@ -26,8 +26,9 @@ LINE_BYTES = bytes(0x30 if 0x30 <= b <= 0x39 else b for b in WORD_BYTES)
 #: 64-bit parts of a SimHash, each a column and cut into four blocks.
 WORDS = 4
 HASHES = [f"hash{k}" for k in range(WORDS)]
-#: Bits in which the SimHashes of similar lines may differ; those of unrelated ones differ in about 120.
-REACH = 64
+#: Parts that candidates are compared by, and the bits of them in which similar lines may
+#: differ; those of unrelated lines differ in about 60.
+COMPARED, REACH = HASHES[:2], 32
 #: The bits of a byte as eight bytes.
 BIT_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
@@ -75,7 +76,7 @@ def near_lines(similarity: float) -> Near:
         x, y = values["length"][i], values["length"][j]
         fits = np.flatnonzero(np.minimum(x, y) >= similarity * np.maximum(x, y))
         apart = np.zeros(len(fits), np.int64)
-        for c in HASHES:
+        for c in COMPARED:
             apart += np.bitwise_count(values[c][i[fits]].view(np.uint64) ^ values[c][j[fits]].view(np.uint64))
         out = np.zeros(len(i), bool)
         out[fits] = apart <= REACH
@@ -163,7 +164,7 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
         return docs.select("row_key", "text").join(wanted, "row_key").select("text", "wanted").mapInArrow(pick, "line bigint, words string").dropDuplicates(["line"])
 
     blocks = F.array(*[F.shiftrightunsigned(c, 16 * k).bitwiseAND(F.lit(0xFFFF)) + F.lit((4 * n + k) << 16) for n, c in enumerate(HASHES) for k in range(4)])
-    nodes = distinct.select(F.col("line").alias("node"), blocks.alias("buckets"), "length", *HASHES)
+    nodes = distinct.select(F.col("line").alias("node"), blocks.alias("buckets"), "length", *COMPARED)
     groups = linked_groups(nodes, texts_of, lambda pairs, texts: similar_pairs(pairs, texts, similarity), near_lines(similarity)).withColumnRenamed("node", "line")
     repeated = distinct.join(groups, "line", "left").where("n > 1 or root is not null").select("line", "first", F.coalesce("root", "line").alias("root"))
     kept = stored(repeated.join(repeated.groupBy("root").agg(F.min("first").alias("kept")), "root").select("line", "kept"), "kept_lines")

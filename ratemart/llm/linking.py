@@ -96,7 +96,7 @@ def candidate_pairs(nodes: DataFrame, most: int, near: Near | None) -> DataFrame
             # The last bucket may go on in the next batch.
             whole = len(bucket) if batch is None else int(np.searchsorted(bucket, bucket[-1]))
             part, rest = rest.slice(0, whole), rest.slice(whole)
-            values = {c: part.column(c).to_numpy() for c in columns}
+            values = {c: part.column(c).to_numpy() for c in {*columns, "root"}}
             first, second, more = bucket_pairs(bucket[:whole], values["root"], most, near and (lambda i, j, v=values: near(v, i, j)))
             ids = part.column("node").combine_chunks()
             for k in range(0, len(first), 1 << 16):
@@ -105,7 +105,10 @@ def candidate_pairs(nodes: DataFrame, most: int, near: Near | None) -> DataFrame
                 yield pa.RecordBatch.from_arrays([pa.nulls(1, ids.type)] * 2, ["a", "b"])
 
     rows = nodes.select(F.explode("buckets").alias("bucket"), "node", *columns)
-    pairs = rows.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(pair, f"a {kind}, b {kind}")
+    dealt = rows.repartition("bucket").sortWithinPartitions("bucket", "node")
+    # At first every node is a group of its own, which need not be sent along.
+    dealt = dealt if "root" in columns else dealt.withColumn("root", F.xxhash64("node"))
+    pairs = dealt.mapInArrow(pair, f"a {kind}, b {kind}")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -121,7 +124,7 @@ def linked_groups(nodes: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     gives ``(node, text)`` for a table of nodes, and ``alike`` keeps the links among pairs
     ``(a, b)``, given with such a table: those whose texts are similar.
     """
-    rows, most = nodes.withColumn("root", F.xxhash64("node")), 1
+    rows, most = nodes, 1
     texts = tested = links = None
     while True:
         found = stored(candidate_pairs(rows, most, near), "candidates")
