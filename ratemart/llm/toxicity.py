@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemart.llm.common import fold, slices, words_of
+from ratemart.llm.common import fold, slices, stored, words_of
 from ratemart.llm.quality import descend, lowest_hashes
 
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 4, 2
@@ -106,7 +106,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> To
     no voters, and every score is near 0.
     """
     known = labels.where(F.col("toxic").isNotNull() & (fold("doc_id", HELD_OUT_FOLDS) != HELD_OUT_FOLD)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(lowest_hashes(known, most, 1), "doc_id")
+    # At most ``most`` ids, so that the texts of all other documents stay where they are.
+    sample = F.broadcast(lowest_hashes(known, most, 1))
+    labelled = stored(docs.select("doc_id", "text").join(sample, "doc_id"), "labelled")
     voters = mine_voters(labelled)
     model = ToxicityModel({t: i for i, t in enumerate(voters)}, np.zeros(len(voters) + 2), -5.0)
     if not voters:
