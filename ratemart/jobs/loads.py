@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemart.jobs.snapshots import read_docs
-from ratemart.plans import catch_up, loads, marts, refresh
+from ratemart.plans import catch_up, loads, marts, refresh, repair
 from ratemart.plans import snapshots as sn
 from ratemart.plans.catch_up import RAW_TABLE
 from ratemart.sources.commits import WriterLock
@@ -84,6 +84,18 @@ def warehouse_with_raw(spark: SparkSession, data_dir: str, label: str) -> tuple[
     return warehouse, raw_path
 
 
+def repair_raw_table_job(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Clean codes, doubled keys and impossible rates out of the raw table; removed rows go to ``removed_rates``.
+
+    The repair holds the warehouse's writer lock, so that no load changes the table meanwhile.
+    """
+    warehouse = warehouse or new_run_folder(spark, "repair-raw")
+    raw_path = os.path.join(warehouse, RAW_TABLE)
+    with WriterLock(spark, warehouse):
+        ensure_raw_table(spark, raw_path, read_raw_rates(spark, data_dir))
+        return repair.repair_raw_table(spark, raw_path, os.path.join(warehouse, "removed_rates"))
+
+
 def _stage_classified(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
     # Parse once and keep the result: the rejection report and the load both read it.
     path = os.path.join(warehouse, "staging", f"classified-{dt.datetime.now():%Y%m%d%H%M%S%f}")
@@ -358,3 +370,10 @@ from rates_current r anti join w using (source_id, rate_date, char_code)
 union all
 select source_id, rate_date, char_code, num_code, nominal, name, value, {_LOAD_TIME_SQL} as loaded_at from w
 """
+
+REPAIR_RAW_TABLE_SQL = r"""
+with c as (select * replace (upper(regexp_replace(char_code, '^[\s\p{Z}\x{85}\x1c-\x1f]+|[\s\p{Z}\x{85}\x1c-\x1f]+$', '', 'g')) as char_code), char_code as stored
+           from rates_current)
+select * exclude (stored) from c where char_code <> '' and value > 0
+qualify row_number() over (partition by source_id, rate_date, char_code order by loaded_at desc, stored desc) = 1
+"""

@@ -323,3 +323,41 @@ def distribution_drift(changes: DataFrame) -> DataFrame:
     up_to = Window.partitionBy("source_id", "month").orderBy("pct_change")
     share = [F.coalesce(F.sum(c).over(up_to), F.lit(0)) / F.col(n) for c, n in (("_now", "n_changes"), ("_before", "n_prev"))]
     return both.withColumn("_gap", F.abs(share[0] - share[1])).groupBy(*key).agg(F.max("_gap").alias("distance"))
+
+
+PERIODS = ["month", "quarter", "year"]
+
+
+def dashboard_rollup(changes: DataFrame) -> DataFrame:
+    """Changes per month, quarter and year, for each series, each source and all sources.
+
+    ``changes`` has at most one row per series and date, none with a null ``pct_change``.
+    Equal changes are counted before they are ordered for the median, so even the group of
+    all sources holds only different values, of four decimal places.
+    """
+    series = Window.partitionBy(*SERIES_KEY).orderBy(_ORDER)
+
+    def period(name: str):
+        start = F.trunc(_ORDER, name)
+        # Marks the first change of a series in a period, which counts the series once.
+        first = ~F.lag(start).over(series).eqNullSafe(start)
+        return F.struct(F.lit(name).alias("period"), start.alias("period_start"), first.cast("int").alias("_first"))
+
+    rows = changes.select(*SERIES_KEY, "pct_change", F.array(*map(period, PERIODS)).alias("_periods"))
+    rows = rows.select(*SERIES_KEY, "pct_change", F.inline("_periods"))
+    every = ["period", "period_start", "pct_change"]
+    counted = rows.groupingSets([every + SERIES_KEY[:k] for k in range(3)], *every, *SERIES_KEY).agg(
+        (F.grouping("source_id") + F.grouping("char_code")).alias("_level"), F.count("*").alias("_n"), F.sum("_first").alias("_series")
+    )
+    group = ["period", "period_start", "_level", *SERIES_KEY]
+    values = Window.partitionBy(*group)
+    ranked = counted.withColumn("_rank", F.sum("_n").over(values.orderBy("pct_change"))).withColumn("_all", F.sum("_n").over(values))
+    n, change = F.col("_n"), F.col("pct_change")
+    return ranked.groupBy(*group).agg(
+        F.sum(n).alias("n_changes"),
+        F.sum("_series").alias("n_series"),
+        F.sum(F.when(change > 0, n).otherwise(0)).alias("n_up"),
+        F.sum(F.when(change < 0, n).otherwise(0)).alias("n_down"),
+        F.min(F.when(F.col("_rank") * 2 >= F.col("_all"), change)).alias("median_change"),
+        (F.sum(F.abs(change) * n).cast("double") / F.sum(n)).alias("mean_size"),
+    ).drop("_level")

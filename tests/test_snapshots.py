@@ -97,3 +97,46 @@ def test_rejections_name_first_offender(spark):
         10: ("out_of_range", "EUR", "1e12", "1"),
         12: ("out_of_range", "EUR", "1", "99999999999"),
     }
+
+
+def _rate(code, value="1.5", nominal="1"):
+    return f"<Valute><CharCode>{code}</CharCode><Nominal>{nominal}</Nominal><Value>{value}</Value></Valute>"
+
+
+def _day(*entries, date="02.01.2024"):
+    return f'<Rates Date="{date}">{"".join(entries)}</Rates>'
+
+
+def test_reports_on_made_up_documents(spark):
+    """Who failed, what was left out and which documents meet, on documents made up for this test."""
+    bodies = [
+        _day(_rate("USD"), _rate(" "), _rate("EUR", "2"), _rate("GBP")),
+        _day(_rate("USD", "1.50"), _rate("EUR", "3")),
+        _day(_rate("USD", "1,5"), _rate("EUR", "2", "x")),
+        _day(_rate("CHF"), date="31.12.2023"),
+        None,
+        " ",
+        _day(),
+        "<Rates>",
+    ]
+    day, at = dt.date(2024, 1, 2), dt.datetime(2024, 1, 3)
+    # Two documents answer the first request; the last request has none.
+    rows = [(i, max(i, 2), 1, day, at + dt.timedelta(hours=i), 200, body) for i, body in enumerate(bodies, start=1)]
+    docs = spark.createDataFrame(rows, "doc_id long, request_id long, source_id long, request_date date, fetched_at timestamp, http_status int, body string")
+    docs = classify(docs)
+    requests = spark.createDataFrame([(i, 1, day) for i in range(2, 10)], "request_id long, source_id long, logical_date date")
+
+    def got(df, *columns):
+        return sorted(tuple(r) for r in df.select(*columns).collect())
+
+    assert got(sn.load_summary(requests, docs), "request_id", "n_rates", "status") == [
+        (2, 2, "loaded"), (3, 0, "rejected"), (4, 1, "loaded"), (5, 0, "failed"), (6, 0, "empty"), (7, 0, "empty"), (8, 0, "rejected"), (9, 0, "missing"),
+    ]
+    assert got(sn.empty_snapshots(docs), "doc_id", "reason") == [(5, "no_body"), (6, "blank"), (7, "no_entries")]
+    assert got(sn.skipped_entries(docs), "doc_id", "n_skipped", "n_kept") == [(1, 1, 3)]
+    assert got(sn.invalid_entries(docs), "doc_id", "pos", "raw_value", "raw_nominal") == [(3, 1, "1,5", "1"), (3, 2, "2", "x")]
+    assert got(sn.date_mismatched_snapshots(docs), "doc_id", "days_apart") == [(4, 2)]
+    assert got(sn.key_collisions(docs), "char_code", "n_docs", "winner_doc_id", "n_values") == [("EUR", 2, 2, 2), ("USD", 2, 2, 1)]
+    assert got(sn.preview_snapshots(docs, 2), "doc_id", "pos", "char_code", "n_more") == [
+        (1, 1, "USD", 1), (1, 3, "EUR", 1), (2, 1, "USD", 0), (2, 2, "EUR", 0), (4, 1, "CHF", 0),
+    ]
