@@ -20,11 +20,13 @@ def currency_history(rates: DataFrame) -> DataFrame:
     before the next begins; the last one is open.
     """
     series = Window.partitionBy(*SERIES_KEY).orderBy("rate_date")
-    so_far, from_here = series.rowsBetween(Window.unboundedPreceding, 0), series.rowsBetween(0, Window.unboundedFollowing)
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    # Asked only where nothing is known so far, so the first one of all is the next one; found once a series.
+    of_all = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def known(name: str) -> Column:
         value = nullif_blank(name)
-        return F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.first(value, ignorenulls=True).over(from_here))
+        return F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.first(value, ignorenulls=True).over(of_all))
 
     filled = rates.select(*SERIES_KEY, "rate_date", known("num_code").alias("num_code"), known("currency_name").alias("currency_name"), "nominal")
     attributes = F.struct(*PERIOD_COLUMNS)

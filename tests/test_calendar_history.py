@@ -82,3 +82,9 @@ def test_drift_is_the_largest_gap_between_shares(spark):
     changes = spark.createDataFrame([(s, day(d), x) for s, d, x in rows], "source_id bigint, rate_date date, x int").withColumn("pct_change", F.col("x").cast("decimal(28,4)"))
     got = series_stats.distribution_drift(changes).orderBy("month").collect()
     assert [(r.month.month, r.prev_month.month, r.n_changes, r.n_prev, r.distance) for r in got] == [(3, 1, 4, 2, 0.0), (4, 3, 2, 4, 0.5)]
+
+
+def test_attribute_periods_look_ahead_once_per_series(spark):
+    # A frame from each row to the end of its series would be read afresh for every row.
+    plan = history.currency_history(staged_rates(spark, [("01-02", "USD", "", 1, None, 1)]))._jdf.queryExecution().toString()
+    assert "Window" in plan and "currentrow$(), unboundedfollowing$()" not in plan
