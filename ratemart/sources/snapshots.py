@@ -4,7 +4,7 @@ A document has a root (usually ``Rates``) with a ``Date`` attribute and repeated
 ``Valute`` children holding ``NumCode``, ``CharCode``, ``Nominal``, ``Name`` and
 ``Value``. Reading is split in two:
 
-* ``read_xml`` is the only Python step. An Arrow-batched pandas UDF runs the
+* ``read_xml`` is the only Python step. A UDF over Arrow batches runs the
   standard library's expat-based parser over each body and returns the raw
   texts: whether the body is missing, blank or not well-formed, the ``Date``
   attribute, and the trimmed text of the first ``NumCode``, ``CharCode``,
@@ -28,13 +28,15 @@ from __future__ import annotations
 
 import xml.etree.ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 ENTRY_FIELDS = ["num_code", "code", "nominal", "name", "value"]
+#: Documents whose entries are held as Python objects at a time.
+DOCS_AT_ONCE = 100
 _TAGS = {"num_code": "NumCode", "code": "CharCode", "nominal": "Nominal", "name": "Name", "value": "Value"}
 
 RAW_XML_TYPE = StructType(
@@ -49,6 +51,14 @@ RAW_XML_TYPE = StructType(
         ),
     ]
 )
+#: The same type for Arrow.
+ARROW_XML_TYPE = pa.struct(
+    {
+        "kind": pa.string(),
+        "date_text": pa.string(),
+        "entries": pa.list_(pa.struct({"pos": pa.int32(), **dict.fromkeys(ENTRY_FIELDS, pa.string())})),
+    }
+)
 
 
 def _first_text(entry: ET.Element, tag: str) -> str:
@@ -72,9 +82,16 @@ def _read_one(body: str | bytes | None):
     return {"kind": "xml", "date_text": root.get("Date"), "entries": entries}
 
 
-@pandas_udf(RAW_XML_TYPE)
-def _read_xml_udf(bodies: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_read_one(b) for b in bodies], columns=["kind", "date_text", "entries"])
+def _read_some(bodies: pa.Array) -> pa.Array:
+    docs = [_read_one(b) for b in bodies.to_pylist()]
+    return pa.array(docs, ARROW_XML_TYPE)
+
+
+@arrow_udf(RAW_XML_TYPE)
+def _read_xml_udf(bodies: pa.Array) -> pa.Array:
+    # As Python objects, entries take many times their size; only those of a few documents exist at once.
+    parts = [_read_some(bodies.slice(at, DOCS_AT_ONCE)) for at in range(0, max(len(bodies), 1), DOCS_AT_ONCE)]
+    return pa.concat_arrays(parts)
 
 
 # Declared nondeterministic so the optimizer never copies the call into a

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 from decimal import Decimal
 
 import plain_parser
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ratemart.plans import snapshots as sn
+from ratemart.sources import snapshots
 from ratemart.sources.snapshots import classify
 
 # Made-up documents for the test, one per rule, including odd ones.
@@ -140,3 +143,17 @@ def test_reports_on_made_up_documents(spark):
     assert got(sn.preview_snapshots(docs, 2), "doc_id", "pos", "char_code", "n_more") == [
         (1, 1, "USD", 1), (1, 3, "EUR", 1), (2, 1, "USD", 0), (2, 2, "EUR", 0), (4, 1, "CHF", 0),
     ]
+
+
+def test_parser_holds_few_documents_as_objects():
+    # Made-up documents.
+    entry = "<Valute><CharCode>USD</CharCode><Nominal>1</Nominal><Value>2.5</Value></Valute>"
+    bodies = pa.array([f'<Rates Date="1.2.2024">{entry * 20}</Rates>'] * 3000)
+    tracemalloc.start()
+    try:
+        parsed = snapshots._read_xml_udf.func(bodies)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(parsed) == 3000 and len(parsed[2999].as_py()["entries"]) == 20
+    assert peak < 5 << 20
