@@ -81,28 +81,29 @@ def nominal_changes(staged: DataFrame) -> DataFrame:
 def unchanged_runs(staged: DataFrame, min_obs: int = 5) -> DataFrame:
     """Maximal runs of consecutive observations with an equal rate, at least ``min_obs`` long.
 
-    Gaps and islands: a run starts where the rate differs from the previous
-    observation, and a running count of starts numbers the runs. The run
-    aggregate groups by the series key plus the run number, which the window's
-    hash partitioning already satisfies, so it needs no second shuffle.
+    Gaps and islands: a run starts where the rate differs from the previous observation and
+    ends where it differs from the next. Only these edges are paired, so a task holds no state
+    for the many observations that are a run of their own.
     """
-    w = _series_window()
-    starts = F.when(F.lag("rate").over(w).eqNullSafe(F.col("rate")), F.lit(0)).otherwise(F.lit(1))
-    numbered = (
-        staged.select(*SERIES_KEY, _ORDER, "rate")
-        .withColumn("_start", starts)
-        .withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    w, rate = _series_window(), F.struct("rate")
+    starts, ends = (~rate.eqNullSafe(step(rate).over(w)) for step in (F.lag, F.lead))
+    numbered = staged.select(*SERIES_KEY, _ORDER, "rate").select(
+        "*", starts.alias("_starts"), ends.alias("_ends"), F.row_number().over(w).cast("bigint").alias("_at")
     )
+    edges = numbered.where("_starts or _ends" if min_obs < 2 else "_starts <> _ends")
+    by_place = Window.partitionBy(*SERIES_KEY).orderBy("_at")
+    last = F.struct(_ORDER, "_at")
     return (
-        numbered.groupBy(*SERIES_KEY, "_run")
-        .agg(
-            F.min(_ORDER).alias("run_start"),
-            F.max(_ORDER).alias("run_end"),
-            F.count(F.lit(1)).alias("n_obs"),
-            F.first("rate").alias("rate"),
+        edges.withColumn("_last", F.when(F.col("_ends"), last).otherwise(F.lead(last).over(by_place)))
+        .where("_starts")
+        .select(
+            *SERIES_KEY,
+            F.col(_ORDER).alias("run_start"),
+            F.col(f"_last.{_ORDER}").alias("run_end"),
+            (F.col("_last._at") - F.col("_at") + 1).alias("n_obs"),
+            "rate",
         )
         .where(F.col("n_obs") >= min_obs)
-        .select(*SERIES_KEY, "run_start", "run_end", "n_obs", "rate")
     )
 
 

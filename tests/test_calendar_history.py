@@ -88,3 +88,15 @@ def test_attribute_periods_look_ahead_once_per_series(spark):
     # A frame from each row to the end of its series would be read afresh for every row.
     plan = history.currency_history(staged_rates(spark, [("01-02", "USD", "", 1, None, 1)]))._jdf.queryExecution().toString()
     assert "Window" in plan and "currentrow$(), unboundedfollowing$()" not in plan
+
+
+def test_unchanged_runs_pair_their_edges(spark):
+    rates = [5, 5, 7, 7, 7, 8, 9, 9, 9, 9]
+    rows = [(f"01-{d:02}", code, "", 1, "", rate) for code in ("USD", "EUR") for d, rate in enumerate(rates, 1)]
+    staged = staged_rates(spark, rows)
+    staged = staged.unionByName(staged.where("char_code = 'USD' and rate_date = '2024-01-05'"))
+    runs = series_stats.unchanged_runs(staged, 3)
+    got = sorted((r.char_code, r.run_start.day, r.run_end.day, r.n_obs, r.rate) for r in runs.collect())
+    assert got == [("EUR", 3, 5, 3, 7), ("EUR", 7, 10, 4, 9), ("USD", 3, 5, 4, 7), ("USD", 7, 10, 4, 9)]
+    assert series_stats.unchanged_runs(staged, 1).count() == 8
+    assert "Aggregate" not in runs._jdf.queryExecution().toString()
