@@ -100,3 +100,15 @@ def test_unchanged_runs_pair_their_edges(spark):
     assert got == [("EUR", 3, 5, 3, 7), ("EUR", 7, 10, 4, 9), ("USD", 3, 5, 4, 7), ("USD", 7, 10, 4, 9)]
     assert series_stats.unchanged_runs(staged, 1).count() == 8
     assert "Aggregate" not in runs._jdf.queryExecution().toString()
+
+
+@pytest.fixture
+def changes(spark):
+    rows = [(s, code, day(d), x) for s in (1, 2) for code in ("EUR", "USD") for d, x in (("01-02", 1), ("01-03", -2), ("02-01", 3))]
+    return spark.createDataFrame(rows, "source_id bigint, char_code string, rate_date date, x int").select("*", F.col("x").cast("decimal(28,4)").alias("pct_change"))
+
+
+def test_drift_counts_changes_once(changes):
+    # Every later step reads the stored counts, none the changes.
+    plan = series_stats.distribution_drift(changes)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" in plan and "LogicalRDD" not in plan and "LocalRelation" not in plan
