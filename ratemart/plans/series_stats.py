@@ -332,36 +332,50 @@ def distribution_drift(changes: DataFrame) -> DataFrame:
 PERIODS = ["month", "quarter", "year"]
 
 
+def _periods(date: str):
+    """Name and first day of each period that holds ``date``, one row per period."""
+    return F.inline(F.array(*[F.struct(F.lit(p).alias("period"), F.trunc(date, p).alias("period_start")) for p in PERIODS]))
+
+
 def dashboard_rollup(changes: DataFrame) -> DataFrame:
     """Changes per month, quarter and year, for each series, each source and all sources.
 
     ``changes`` has at most one row per series and date, none with a null ``pct_change``.
-    Equal changes are counted before they are ordered for the median, so even the group of
-    all sources holds only different values, of four decimal places.
+    A series has few changes in a period, so they are ordered as one short list. For sources
+    and for all of them, equal changes are counted per month before they are ordered for the
+    median, so even the group of all sources holds only different values, of four decimal places.
     """
-    series = Window.partitionBy(*SERIES_KEY).orderBy(_ORDER)
-
-    def period(name: str):
-        start = F.trunc(_ORDER, name)
-        # Marks the first change of a series in a period, which counts the series once.
-        first = ~F.lag(start).over(series).eqNullSafe(start)
-        return F.struct(F.lit(name).alias("period"), start.alias("period_start"), first.cast("int").alias("_first"))
+    change, place = F.col("pct_change"), ["period", "period_start", "source_id"]
+    middle = F.ceil(F.count("*") / 2).cast("int")
+    series = changes.select(*SERIES_KEY, "pct_change", _periods(_ORDER)).groupBy(*place, "char_code").agg(
+        F.count("*").alias("n_changes"),
+        F.lit(1).cast("bigint").alias("n_series"),
+        F.count_if(change > 0).alias("n_up"),
+        F.count_if(change < 0).alias("n_down"),
+        F.element_at(F.sort_array(F.collect_list(change)), middle).alias("median_change"),
+        (F.sum(F.abs(change)).cast("double") / F.count("*")).alias("mean_size"),
+    )
+    series = stored(series, "series_figures")
 
-    rows = changes.select(*SERIES_KEY, "pct_change", F.array(*map(period, PERIODS)).alias("_periods"))
-    rows = rows.select(*SERIES_KEY, "pct_change", F.inline("_periods"))
+    months = changes.groupBy("source_id", F.trunc(_ORDER, "month").alias("month"), "pct_change").agg(F.count("*").alias("_n"))
+    # The numbers of series come along as rows without a change.
+    values = months.select("source_id", "pct_change", "_n", _periods("month")).unionByName(
+        series.groupBy(*place).agg(F.count("*").alias("_series"), F.lit(0).alias("_n")), allowMissingColumns=True
+    )
     every = ["period", "period_start", "pct_change"]
-    counted = rows.groupingSets([every + SERIES_KEY[:k] for k in range(3)], *every, *SERIES_KEY).agg(
-        (F.grouping("source_id") + F.grouping("char_code")).alias("_level"), F.count("*").alias("_n"), F.sum("_first").alias("_series")
+    counted = values.groupingSets([[*every, "source_id"], every], *every, "source_id").agg(
+        F.grouping("source_id").alias("_level"), F.sum("_n").alias("_n"), F.sum("_series").alias("_series")
     )
-    group = ["period", "period_start", "_level", *SERIES_KEY]
-    values = Window.partitionBy(*group)
-    ranked = counted.withColumn("_rank", F.sum("_n").over(values.orderBy("pct_change"))).withColumn("_all", F.sum("_n").over(values))
-    n, change = F.col("_n"), F.col("pct_change")
-    return ranked.groupBy(*group).agg(
+    group = [*place, "_level"]
+    same = Window.partitionBy(*group)
+    ranked = counted.withColumn("_rank", F.sum("_n").over(same.orderBy("pct_change"))).withColumn("_all", F.sum("_n").over(same))
+    n = F.col("_n")
+    totals = ranked.groupBy(*group).agg(
         F.sum(n).alias("n_changes"),
         F.sum("_series").alias("n_series"),
         F.sum(F.when(change > 0, n).otherwise(0)).alias("n_up"),
         F.sum(F.when(change < 0, n).otherwise(0)).alias("n_down"),
         F.min(F.when(F.col("_rank") * 2 >= F.col("_all"), change)).alias("median_change"),
         (F.sum(F.abs(change) * n).cast("double") / F.sum(n)).alias("mean_size"),
-    ).drop("_level")
+    )
+    return series.unionByName(totals.drop("_level").withColumn("char_code", F.lit(None).cast("string")))

@@ -112,3 +112,11 @@ def test_drift_counts_changes_once(changes):
     # Every later step reads the stored counts, none the changes.
     plan = series_stats.distribution_drift(changes)._jdf.queryExecution().optimizedPlan().toString()
     assert "parquet" in plan and "LogicalRDD" not in plan and "LocalRelation" not in plan
+
+
+def test_dashboard_figures_order_series_apart_from_totals(changes):
+    figures = series_stats.dashboard_rollup(changes)
+    got = {(r.source_id, r.char_code): (r.n_changes, r.n_series, r.n_up, r.n_down, r.median_change, r.mean_size) for r in figures.where("period = 'year'").collect()}
+    assert len(got) == 7 and got[1, "USD"] == (3, 1, 2, 1, 1, 2.0) and got[1, None] == (6, 2, 4, 2, 1, 2.0) and got[None, None] == (12, 4, 8, 4, 1, 2.0)
+    expanded = [line for line in figures._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand [" in line]
+    assert expanded and not any("char_code" in line for line in expanded)
