@@ -330,3 +330,17 @@ def test_classifiers_hold_on_unseen_rows(spark, empty):
         assert all(0 <= s <= 1 for s in model.score([None, "", "日本"]))
     assert quality.keep_good(empty, quality.train_quality(empty, labels)).count() == 0
     assert toxicity.train_toxicity(empty, labels).score(["a"])[0] < 0.3
+
+
+def test_repeated_passages_go_without_the_driver(spark):
+    # Passages that partly agree: their suffixes must be compared. All texts are made up.
+    texts = [BASE, prose(11, 30) + BASE[100:400] + prose(12, 30), prose(13, 20) + BASE[130:430] + prose(11, 30), BASE[90:150]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    out = repeated_passages.cut_repeats(docs)
+    for r in out.collect():
+        raw, earlier = texts[r.doc_id].encode(), [t.encode() for t in texts[: r.doc_id]]
+        gone = {b for a in range(len(raw) - 49) if any(raw[a : a + 50] in t for t in earlier) for b in range(a, a + 50)}
+        assert {b for s in r.spans for b in range(s.first, s.end)} == gone and r.n_removed == len(gone)
+    # What the passages are is joined to the texts in tasks, never sent through the driver.
+    windows = repeated_passages.repeated_windows(docs.withColumn("row_key", F.xxhash64("doc_id", "text")), 50)
+    assert "broadcast" not in windows._jdf.queryExecution().logical().toString()
