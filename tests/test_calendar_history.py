@@ -99,7 +99,9 @@ def test_unchanged_runs_pair_their_edges(spark):
     got = sorted((r.char_code, r.run_start.day, r.run_end.day, r.n_obs, r.rate) for r in runs.collect())
     assert got == [("EUR", 3, 5, 3, 7), ("EUR", 7, 10, 4, 9), ("USD", 3, 5, 4, 7), ("USD", 7, 10, 4, 9)]
     assert series_stats.unchanged_runs(staged, 1).count() == 8
-    assert "Aggregate" not in runs._jdf.queryExecution().toString()
+    # No aggregate besides those that made the rates.
+    made, paired = (df._jdf.queryExecution().logical().toString().count("Aggregate") for df in (staged, runs))
+    assert made == paired
 
 
 @pytest.fixture
