@@ -13,24 +13,35 @@ from ratemart.plans.marts import QualityGateError
 from ratemart.plans.quality import failed_checks, quality_report
 from ratemart.sources.commits import Change, commit, finish_commits
 from ratemart.sources.raw_table import GRAIN, GRAINS, RAW_SCHEMA, commit_log, read_raw_table, with_partition
-from ratemart.sources.tables import RAW_COLUMNS, new_run_folder, publish_table
+from ratemart.sources.tables import RAW_COLUMNS, stored
 
 QUARANTINE_SCHEMA = f"{RAW_SCHEMA}, reason string, repair string"
 
 
+RATE_KEY = ["source_id", "rate_date", "clean_code"]
+
+
 def mark_removals(raw: DataFrame) -> DataFrame:
     """Raw rows with ``clean_code``, the code as a load writes it, and the ``reason`` to remove them.
 
     ``blank_code`` goes before ``not_positive``, and both before ``superseded``: among the
     other rows whose codes become equal, only the one loaded last stays. Rows loaded at the
     same moment are told apart by the code as stored. ``reason`` is null for rows that stay.
+
+    Doubled keys are found by a count, which sends only keys. Few rows have one, and only
+    those are sent and ordered; the others stay where they were read.
     """
     broken = F.when(F.col("clean_code") == "", "blank_code").when(F.col("value") <= 0, "not_positive")
     marked = raw.withColumn("clean_code", F.upper(unicode_strip("char_code"))).withColumn("reason", broken)
-    key = Window.partitionBy("source_id", "rate_date", "clean_code", F.col("reason").isNull())
-    place = F.row_number().over(key.orderBy(F.desc("loaded_at"), F.desc("char_code")))
-    older = F.when(place > 1, "superseded")
-    return marked.withColumn("reason", F.coalesce("reason", older))
+    counts = marked.where("reason is null").groupBy(*RATE_KEY).agg(F.count("*").alias("n"))
+    doubled = stored(counts.where("n > 1").select(*[F.col(c).alias(f"_{c}") for c in RATE_KEY]), "doubled")
+    in_doubled = F.col("reason").isNull()
+    for c in RATE_KEY:
+        in_doubled &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    latest_first = Window.partitionBy(*RATE_KEY).orderBy(F.desc("loaded_at"), F.desc("char_code"))
+    older = F.when(F.row_number().over(latest_first) > 1, "superseded")
+    several = marked.join(doubled, in_doubled, "left_semi").withColumn("reason", older)
+    return marked.join(doubled, in_doubled, "left_anti").unionByName(several)
 
 
 def repaired_rows(marked: DataFrame) -> DataFrame:
@@ -46,7 +57,7 @@ def repair_raw_table(spark: SparkSession, path: str, quarantine: str, grain: str
     ``finish_commits`` gives either the old or the new state of the two.
     """
     finish_commits(spark, commit_log(path))
-    marked = publish_table(mark_removals(read_raw_table(spark, path, grain)), f"{new_run_folder(spark, 'repair')}/marked")
+    marked = stored(mark_removals(read_raw_table(spark, path, grain)), "marked")
     repaired = repaired_rows(marked)
     staged = models.stage_rates(repaired)
     fact = models.daily_rate_fact(models.enrich_rates(staged))

@@ -72,6 +72,37 @@ def test_stopped_repair_leaves_the_old_table_or_is_finished(spark, monkeypatch):
     assert repair.read_quarantine(spark, quarantine).count() == 5
 
 
+def test_stored_changes_are_carried_out_without_a_shuffle(spark, monkeypatch):
+    folder = new_run_folder(spark, "commit-test")
+    rows = spark.range(100).selectExpr("id", "id % 3 as part")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(commits, "_carry_out", stop)
+        with pytest.raises(KeyboardInterrupt):
+            commits.commit(spark, f"{folder}/log", [commits.Change(f"{folder}/table", rows, "part")])
+    spark.sparkContext.setJobGroup(folder, "carry out")
+    try:
+        commits.finish_commits(spark, f"{folder}/log")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # A shuffle would be a job of its own before the one that writes.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)) == 1
+    assert spark.read.parquet(f"{folder}/table").count() == 100
+
+
+def test_repair_orders_only_rows_with_doubled_keys(spark):
+    # Made-up rates: only the two spellings of USD share a key.
+    rows = [("2024-01-02", f"C{i}", "1.5", 0) for i in range(50)] + [("2024-01-02", "USD", "1.5", 0), ("2024-01-02", "usd", "1.6", 1)]
+    marked = repair.mark_removals(raw_rates(spark, rows))
+    assert sorted((r.char_code, r.reason) for r in marked.where("clean_code = 'USD'").collect()) == [("USD", "superseded"), ("usd", None)]
+    assert marked.where("reason is null").count() == 51
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "LeftAnti" in plan and "LeftSemi" in plan
+
+
 def test_repair_changes_nothing_if_a_check_fails(spark):
     folder = new_run_folder(spark, "repair-test")
     rows = raw_rates(spark, DIRTY).selectExpr("* except (nominal)", "cast(null as int) as nominal")
