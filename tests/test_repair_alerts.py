@@ -11,7 +11,7 @@ import pytest
 
 from ratemart.plans import consensus, conversion, repair, series_stats
 from ratemart.plans.marts import QualityGateError
-from ratemart.sources import commits
+from ratemart.sources import commits, raw_table
 from ratemart.sources.raw_table import RAW_SCHEMA, commit_log, ensure_raw_table, read_raw_table
 from ratemart.sources.tables import new_run_folder
 from ratemart.streaming import alerts, ingest
@@ -93,6 +93,22 @@ def test_stored_changes_are_carried_out_without_a_shuffle(spark, monkeypatch):
     assert spark.read.parquet(f"{folder}/table").count() == 100
 
 
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_loads_are_merged_and_laid_out_with_one_shuffle(spark, monkeypatch, grain):
+    # Made-up rates; with three rows a file, January is dealt out to several tasks.
+    monkeypatch.setattr(raw_table, "ROWS_PER_FILE", 3)
+    path = f"{new_run_folder(spark, 'merge-test')}/raw"
+    old = [("2024-01-02", f"C{i}", "1.5", 0) for i in range(9)] + [("2024-02-05", "USD", "1", 0), ("2024-03-05", "USD", "1", 0)]
+    ensure_raw_table(spark, path, raw_rates(spark, old), grain)
+    given = raw_rates(spark, [("2024-01-02", "C3", "2", 1), ("2024-01-02", "C3", "3", 2), ("2024-01-03", "C3", "4", 1), ("2024-02-05", "USD", "5", 1)])
+    given = given.selectExpr("* except (source_id, loaded_at)", "int(source_id) as source_id", "loaded_at as at")
+    change = raw_table.merged_partitions(spark, path, given, ["at"], raw_table.load_time(AT), grain)
+    assert change.rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1 and change.dealt
+    assert raw_table.upsert_into(spark, path, given, ["at"], raw_table.load_time(AT), grain) == 4
+    want = [(d, c, float(v)) for d, c, v, _ in old if c != "C3" and d != "2024-02-05"] + [("2024-01-02", "C3", 3), ("2024-01-03", "C3", 4), ("2024-02-05", "USD", 5)]
+    assert content(read_raw_table(spark, path, grain)) == sorted(want)
+
+
 def test_repair_orders_only_rows_with_doubled_keys(spark):
     # Made-up rates: only the two spellings of USD share a key.
     rows = [("2024-01-02", f"C{i}", "1.5", 0) for i in range(50)] + [("2024-01-02", "USD", "1.5", 0), ("2024-01-02", "usd", "1.6", 1)]
