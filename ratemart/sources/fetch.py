@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Transport = Callable[[str, float], tuple]
+#: Fetched bodies that a task holds at a time.
+BODIES_AT_ONCE = 100
 
 FETCHED_SCHEMA = (
     "request_id bigint, source_id bigint, request_date date, url string, fetched_at timestamp, "
@@ -95,20 +97,20 @@ def fetch_snapshots(
         request_url(F.col("feed_url"), F.col("logical_date"), F.col("date_pattern")).alias("url"),
     )
 
+    def fetch_one(row) -> tuple:
+        status, body, error = None, None, "no feed address"
+        if row.url is not None:
+            for _ in range(retries + 1):
+                status, body, error = transport(row.url, timeout)
+                if error is None:
+                    break
+        return row.request_id, row.source_id, row.request_date, row.url, dt.datetime.now(dt.timezone.utc), status, error, body
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [f.split()[0] for f in FETCHED_SCHEMA.split(", ")]
         for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                status, body, error = None, None, "no feed address"
-                if row.url is not None:
-                    for _ in range(retries + 1):
-                        status, body, error = transport(row.url, timeout)
-                        if error is None:
-                            break
-                out.append(
-                    (row.request_id, row.source_id, row.request_date, row.url,
-                     dt.datetime.now(dt.timezone.utc), status, error, body)
-                )
-            yield pd.DataFrame(out, columns=[f.split()[0] for f in FETCHED_SCHEMA.split(", ")])
+            # Bodies are passed on before the next ones are fetched, so only a few are held at a time.
+            for at in range(0, len(pdf), BODIES_AT_ONCE):
+                yield pd.DataFrame([fetch_one(r) for r in pdf[at : at + BODIES_AT_ONCE].itertuples(index=False)], columns=columns)
 
     return todo.repartition(concurrency, "request_id").mapInPandas(fetch, FETCHED_SCHEMA)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratemart.jobs import feeds
 from ratemart.sources import warehouse
+from ratemart.sources.fetch import fetch_snapshots
 from ratemart.sources.raw_table import load_time
 from ratemart.sources.tables import new_run_folder
 
@@ -57,6 +58,31 @@ def test_fetching_load_asks_once_per_source_and_date(spark, tmp_path):
     assert again.table.count() == 1 and len(os.listdir(tmp_path)) == len(attempts)
 
 
+def test_fetched_bodies_are_passed_on_in_small_groups(spark, tmp_path):
+    # Made-up documents: the bodies of one task together are far larger than what it may hold at a time.
+    requests = spark.range(1000).selectExpr("id as request_id", "1L as source_id", "date_add(date'2020-01-01', int(id)) as logical_date")
+    sources = spark.createDataFrame([(1, "https://feed.example/a", "dd.MM.yyyy")], "source_id bigint, feed_url string, date_pattern string")
+
+    class Body(bytes):
+        held = most = 0
+
+        def __init__(self, _):
+            Body.held += 1
+            Body.most = max(Body.most, Body.held)
+
+        def __del__(self):
+            Body.held -= 1
+
+    def answer(url, timeout):
+        body = Body(b"x" * 1000)
+        return 200, body, str(Body.most)
+
+    got = fetch_snapshots(requests, sources, answer, concurrency=1, retries=0)
+    rows = got.select("request_id", "fetch_error", F.length("body").alias("n")).collect()
+    assert sorted(r.request_id for r in rows) == list(range(1000)) and {r.n for r in rows} == {1000}
+    assert max(int(r.fetch_error) for r in rows) <= 300
+
+
 def test_database_upsert_keeps_exact_keys_and_values(spark):
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex[:8]};create=true"
     old = raw_rows(spark, [("USD", None, "x" * 40000, "1.000001"), ("USD ", "", "円", None), ("usd\t", "1", "", "3")])
